@@ -22,6 +22,24 @@ def noded_edges(directed: DataFrame, ring: str = "shape_id") -> DataFrame:
     )
 
 
+def edges(directed: DataFrame) -> DataFrame:
+    """Elementary segments with ring count, the two owners and length, from one aggregation."""
+    g = (
+        with_canonical(directed)
+        .groupBy(*EDGE)
+        .agg(
+            F.min("village").alias("vmin"),
+            F.max("village").alias("vmax"),
+            F.countDistinct("shape_id").alias("n_shapes"),
+            F.first("len").alias("len"),
+        )
+    )
+    single = (F.col("vmin") == F.col("vmax")) & (F.col("n_shapes") == 1)
+    o1 = F.when(single, F.least("vmin", F.lit(VOID))).otherwise(F.col("vmin"))
+    o2 = F.when(single, F.greatest("vmax", F.lit(VOID))).otherwise(F.col("vmax"))
+    return g.select(*EDGE, "len", F.col("n_shapes").cast("int").alias("n_rings"), o1.alias("owner1"), o2.alias("owner2"))
+
+
 def edge_owners(directed: DataFrame) -> DataFrame:
     """The two areas beside each elementary segment, ordered by code point; 'void' for no village.
 

@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from borderweave.operators import chains as ch
-from borderweave.operators import ingest, topology
+from borderweave.operators import ingest, labels, matching, narrow, pieces, topology
 from borderweave.operators.noding import node_segments
 from borderweave.operators.segments import ring_segments
+from borderweave.session import work_dir
 from borderweave.sources.tables import Inputs
 
 
@@ -28,11 +29,31 @@ class Model:
     length of the coverage and of the faces).
     """
 
-    def __init__(self, inputs: Inputs, tol: float = 0.01, cell: float = 500.0, face_cell: float = 50.0):
+    def __init__(
+        self,
+        inputs: Inputs,
+        tol: float = 0.01,
+        cell: float = 500.0,
+        face_cell: float = 50.0,
+        materialize: bool = True,
+    ):
         self.inputs = inputs
         self.tol = tol
         self.cell = cell
         self.face_cell = face_cell
+        self.materialize = materialize
+
+    def _mat(self, df: DataFrame) -> DataFrame:
+        """Checkpoint a stage output that later stages read several times.
+
+        The reliable checkpoint goes to the cluster's shared checkpoint folder:
+        it computes the table once, and later stages read it back instead of
+        re-running (and, after a lost executor, re-deriving) the whole lineage.
+        """
+        if not self.materialize:
+            return df
+        work_dir(df.sparkSession)
+        return df.checkpoint(eager=True)
 
     # ---- cleaned inputs -------------------------------------------------
     @cached_property
@@ -58,26 +79,31 @@ class Model:
 
     @cached_property
     def original_segments(self) -> DataFrame:
-        return ring_segments(self.clean_originals, "boundary_id", ["village"])
+        return self._mat(ring_segments(self.clean_originals, "boundary_id", ["village"]))
 
     # ---- topology -------------------------------------------------------
     @cached_property
     def directed(self) -> DataFrame:
         """Noded coverage segments in ring order (shape_id, seq, sub)."""
         segs = self.coverage_segments.select("shape_id", "seq", "village", "x1", "y1", "x2", "y2")
-        return node_segments(segs, "shape_id", carry=["village"], tol=self.tol, cell=self.cell)
+        return self._mat(node_segments(segs, "shape_id", carry=["village"], tol=self.tol, cell=self.cell))
 
     @cached_property
+    def edges(self) -> DataFrame:
+        """Elementary segments with n_rings, owner1, owner2 and len (one aggregation)."""
+        return self._mat(topology.edges(self.directed))
+
+    @property
     def noded_edges(self) -> DataFrame:
-        return topology.noded_edges(self.directed)
+        return self.edges.select(*topology.EDGE, "len", "n_rings")
 
-    @cached_property
+    @property
     def edge_owners(self) -> DataFrame:
-        return topology.edge_owners(self.directed)
+        return self.edges.select(*topology.EDGE, "owner1", "owner2", "len")
 
     @cached_property
     def nodes(self) -> DataFrame:
-        return topology.nodes_with_degree(self.noded_edges)
+        return self._mat(topology.nodes_with_degree(self.noded_edges))
 
     @cached_property
     def triple_points(self) -> DataFrame:
@@ -85,7 +111,7 @@ class Model:
 
     @cached_property
     def triple_point_villages(self) -> DataFrame:
-        return topology.triple_point_villages(self.triple_points, self.edge_owners)
+        return self._mat(topology.triple_point_villages(self.triple_points, self.edge_owners))
 
     @cached_property
     def adjacent_pairs(self) -> DataFrame:
@@ -106,7 +132,8 @@ class Model:
     # ---- chains ---------------------------------------------------------
     @cached_property
     def _chains(self) -> tuple[DataFrame, DataFrame]:
-        return ch.build_chains(self.directed, self.edge_owners, self.nodes)
+        chains, segs = ch.build_chains(self.directed, self.edge_owners, self.nodes)
+        return self._mat(chains), self._mat(segs)
 
     @property
     def chains(self) -> DataFrame:
@@ -133,3 +160,98 @@ class Model:
 
     def void_free(self, df: DataFrame) -> DataFrame:
         return df.filter((F.col("village1") != topology.VOID) & (F.col("village2") != topology.VOID))
+
+    # ---- feet and pieces ------------------------------------------------
+    @cached_property
+    def feet(self) -> DataFrame:
+        return self._mat(pieces.perpendicular_base_points(self.triple_points, self.edge_owners, self.original_segments))
+
+    @cached_property
+    def original_ring_lengths(self) -> DataFrame:
+        return pieces.ring_lengths(self.original_segments, ["boundary_id", "village"])
+
+    @cached_property
+    def ring_pieces(self) -> DataFrame:
+        return self._mat(pieces.ring_pieces(self.feet, self.original_segments, trim=self.tol))
+
+    @cached_property
+    def piece_segments(self) -> DataFrame:
+        return self._mat(pieces.piece_segments(self.ring_pieces, self.original_segments, ["boundary_id", "village"], trim=self.tol))
+
+    @cached_property
+    def coverage_ring_segments(self) -> DataFrame:
+        """Noded coverage rings in ring order with their running measure (for midline pieces)."""
+        from borderweave.operators.segments import with_measure
+
+        return with_measure(self.directed, "shape_id", ["seq", "sub"])
+
+    @cached_property
+    def village_midline_pieces(self) -> DataFrame:
+        segs = self.coverage_ring_segments
+        deg = self.triple_points.select(F.col("x").alias("x1"), F.col("y").alias("y1"))
+        cuts = segs.join(deg, ["x1", "y1"], "left_semi").select("shape_id", "village", F.col("m0").alias("m"))
+        rings = pieces.ring_lengths(segs, ["shape_id", "village"])
+        return pieces.cut_rings(cuts, rings, ["shape_id", "village"], merge_within=0.0, trim=self.tol)
+
+    # ---- matching -------------------------------------------------------
+    @cached_property
+    def samples(self) -> DataFrame:
+        return matching.midline_samples(self.pair_chains, self.pair_chain_segments)
+
+    @cached_property
+    def matched(self) -> DataFrame:
+        return self._mat(matching.matched_boundary(self.samples, self.piece_segments))
+
+    @cached_property
+    def pair_disagreement(self) -> DataFrame:
+        return matching.pair_disagreement(self.matched, self.piece_segments, self.pair_chain_segments, self.pair_chains)
+
+    # ---- faces and narrow stretches --------------------------------------
+    @cached_property
+    def face_rings(self) -> DataFrame:
+        return narrow.face_rings(self.clean_faces)
+
+    @cached_property
+    def boundary_surveys(self) -> DataFrame:
+        return self._mat(narrow.boundary_surveys(self.face_rings, self.original_segments, self.face_cell, self.tol))
+
+    @cached_property
+    def narrow_faces(self) -> DataFrame:
+        return self._mat(narrow.narrow_faces(self.face_rings, self.boundary_surveys))
+
+    @cached_property
+    def narrow_strings(self) -> DataFrame:
+        return self._mat(
+            narrow.narrow_strings(
+                self.matched, self.piece_segments, self.narrow_faces, self.original_ring_lengths, self.face_cell, self.tol
+            )
+        )
+
+    @cached_property
+    def projected_spans(self) -> DataFrame:
+        return self._mat(labels.projected_narrow_spans(self.narrow_strings, self.pair_chain_segments))
+
+    @cached_property
+    def plot_spans(self) -> DataFrame:
+        return labels.plot_spans(self.pair_chains, self.projected_spans, widen=self.tol)
+
+    @cached_property
+    def side_spans(self) -> DataFrame:
+        return self._mat(labels.side_spans(self.pair_chains, self.projected_spans, self.plot_spans))
+
+    @cached_property
+    def labelled_midlines(self) -> DataFrame:
+        return labels.labelled_midlines(self.side_spans)
+
+    @cached_property
+    def void_labelled_midlines(self) -> DataFrame:
+        pm = self.pair_midlines.filter((F.col("village1") == topology.VOID) | (F.col("village2") == topology.VOID))
+        return labels.void_labelled_midlines(pm, trim=self.tol)
+
+    @cached_property
+    def label_length_summary(self) -> DataFrame:
+        return labels.label_length_summary(self.labelled_midlines, self.void_labelled_midlines)
+
+    @cached_property
+    def original_narrow_spans(self) -> DataFrame:
+        return narrow.original_narrow_spans(self.original_segments, self.narrow_faces, self.face_cell, self.tol)
