@@ -11,7 +11,7 @@ _SEGS = (
 )
 
 
-def ring_segments(clean: DataFrame, key: str, carry: list[str] | None = None) -> DataFrame:
+def ring_segments(clean: DataFrame, key: str, carry: list[str] | None = None, measure: bool = True) -> DataFrame:
     """One row per segment of each valid cleaned ring ``v``: seq, x1, y1, x2, y2, len, m0.
 
     ``m0`` is the summed length of the earlier segments; the window is partitioned
@@ -24,6 +24,8 @@ def ring_segments(clean: DataFrame, key: str, carry: list[str] | None = None) ->
         .select(key, *carry, "s.*")
         .withColumn("len", F.hypot(F.col("x2") - F.col("x1"), F.col("y2") - F.col("y1")))
     )
+    if not measure:
+        return segs
     w = Window.partitionBy(key).orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
     return segs.withColumn("m0", F.coalesce(F.sum("len").over(w), F.lit(0.0)))
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from borderweave.operators import chains as ch
-from borderweave.operators import ingest, labels, matching, narrow, pieces, topology
+from borderweave.operators import ingest, labels, matching, narrow, pieces, repair, topology
 from borderweave.operators.noding import node_segments
 from borderweave.operators.segments import ring_segments
 from borderweave.session import work_dir
@@ -255,3 +255,64 @@ class Model:
     @cached_property
     def original_narrow_spans(self) -> DataFrame:
         return narrow.original_narrow_spans(self.original_segments, self.narrow_faces, self.face_cell, self.tol)
+
+    # ---- repair ---------------------------------------------------------
+    @cached_property
+    def nodes_on_original(self) -> DataFrame:
+        return self._mat(matching.chain_to_piece(self.matched, self.piece_segments, self.pair_chain_segments))
+
+    @cached_property
+    def nodes_on_midline(self) -> DataFrame:
+        return self._mat(matching.piece_to_chain(self.matched, self.piece_segments, self.pair_chain_segments))
+
+    @cached_property
+    def _repaired_original(self) -> tuple[DataFrame, DataFrame]:
+        return repair.repaired_original_edges(self.nodes_on_original, self.piece_segments, tol=0.05)
+
+    @cached_property
+    def _repaired_midline(self) -> tuple[DataFrame, DataFrame]:
+        return repair.repaired_midline_edges(self.nodes_on_midline, self.pair_chain_segments, self.pair_chains, tol=0.1)
+
+    @property
+    def repaired_original_edges(self) -> DataFrame:
+        return self._repaired_original[0]
+
+    @property
+    def repaired_midline_edges(self) -> DataFrame:
+        return self._repaired_midline[0]
+
+    @cached_property
+    def face_segments(self) -> DataFrame:
+        return ring_segments(self.clean_faces, "face_id", ["village"], measure=False)
+
+    @cached_property
+    def face_noded_edges(self) -> DataFrame:
+        return self._mat(repair.face_noded_edges(self.face_segments, tol=self.tol, cell=self.face_cell))
+
+    @cached_property
+    def repaired_face_edges(self) -> DataFrame:
+        return repair.repaired_face_edges(self.nodes_on_original, self.face_noded_edges, tol=0.05, cell=self.face_cell)
+
+    def repair_summary(self) -> DataFrame:
+        """Per non-void pair: nodes projected each way and how many became new vertices."""
+        pairs = self.void_free(self.adjacent_pairs)
+        no = self.nodes_on_original.groupBy("village1", "village2").agg(F.count(F.lit(1)).alias("nodes_to_original"))
+        nm = self.nodes_on_midline.groupBy("village1", "village2").agg(F.count(F.lit(1)).alias("nodes_to_midline"))
+        new_o = (
+            self._repaired_original[1].filter("is_new").groupBy("village1", "village2").agg(F.count(F.lit(1)).alias("new_on_original"))
+        )
+        new_m = (
+            self._repaired_midline[1]
+            .filter("is_new")
+            .join(self.nodes_on_midline.select(*ch.PAIR_CHAIN, *pieces.PIECE, "vseq").distinct(), [*ch.PAIR_CHAIN, *pieces.PIECE, "vseq"], "left_semi")
+            .groupBy("village1", "village2")
+            .agg(F.count(F.lit(1)).alias("new_on_midline"))
+        )
+        out = pairs
+        for t in (no, new_o, nm, new_m):
+            out = out.join(t, ["village1", "village2"], "left")
+        return out.select(
+            "village1",
+            "village2",
+            *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("nodes_to_original", "new_on_original", "nodes_to_midline", "new_on_midline")],
+        )
