@@ -92,6 +92,6 @@ def with_clean_ring(df: DataFrame, ring: str = "ring", out: str = "v") -> DataFr
 def with_centroid(df: DataFrame, v: str = "v") -> DataFrame:
     """Add ``cx``, ``cy`` (area centroid) of the cleaned open ring ``v``; needs ``area_sqm``."""
     a2 = signed_area2(v)
-    return df.withColumn("cx", F.expr(f"{v}[0].x") + centroid_moment(v, "x") / (3.0 * a2)).withColumn(
-        "cy", F.expr(f"{v}[0].y") + centroid_moment(v, "y") / (3.0 * a2)
+    return df.withColumn("cx", F.expr(f"{v}[0].x") + F.try_divide(centroid_moment(v, "x"), 3.0 * a2)).withColumn(
+        "cy", F.expr(f"{v}[0].y") + F.try_divide(centroid_moment(v, "y"), 3.0 * a2)
     )

@@ -88,3 +88,11 @@ def village_names(village_list: DataFrame) -> DataFrame:
     """Distinct listed names, stripped of surrounding spaces, tabs, CR and LF; case is kept."""
     name = F.regexp_replace(F.col("line"), r"^[ \t\r\n]+|[ \t\r\n]+$", "")
     return village_list.select(name.alias("village")).filter(F.col("village") != "").distinct()
+
+
+# Distinct stripped names of the village list, in DuckDB SQL (checks village_names).
+VILLAGE_NAMES_SQL = r"""
+SELECT DISTINCT v AS village FROM (
+  SELECT regexp_replace(regexp_replace(line, '^[ \t\r\n]+', ''), '[ \t\r\n]+$', '') AS v FROM village_list
+) WHERE v <> ''
+"""

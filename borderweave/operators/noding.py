@@ -57,8 +57,8 @@ def node_segments(
     dx = F.col("x2") - F.col("x1")
     dy = F.col("y2") - F.col("y1")
     l2 = dx * dx + dy * dy
-    t = ((F.col("vx") - F.col("x1")) * dx + (F.col("vy") - F.col("y1")) * dy) / l2
-    dist = F.abs(cross(dx, dy, F.col("vx") - F.col("x1"), F.col("vy") - F.col("y1"))) / F.sqrt(l2)
+    t = F.try_divide((F.col("vx") - F.col("x1")) * dx + (F.col("vy") - F.col("y1")) * dy, l2)
+    dist = F.try_divide(F.abs(cross(dx, dy, F.col("vx") - F.col("x1"), F.col("vy") - F.col("y1"))), F.sqrt(l2))
     on_seg = (
         cells.join(verts, group + ["cx", "cy"])
         .filter(l2 > 0)
@@ -81,8 +81,8 @@ def node_segments(
     den = cross(adx, ady, bdx, bdy)
     ox = F.col("b_x1") - F.col("a_x1")
     oy = F.col("b_y1") - F.col("a_y1")
-    ta = cross(ox, oy, bdx, bdy) / den
-    tb = cross(ox, oy, adx, ady) / den
+    ta = F.try_divide(cross(ox, oy, bdx, bdy), den)
+    tb = F.try_divide(cross(ox, oy, adx, ady), den)
     la = F.hypot(adx, ady)
     lb = F.hypot(bdx, bdy)
     pairs = (

@@ -103,8 +103,8 @@ def piece_segments(pieces: DataFrame, ring_segs: DataFrame, key: list[str], trim
     j = (
         s.join(p.select(*key, "from_m", "lo", "hi"), key)
         .filter((F.col("s0") < F.col("hi")) & (F.col("s0") + F.col("len") > F.col("lo")) & (F.col("len") > 0))
-        .withColumn("a", F.greatest(F.lit(0.0), (F.col("lo") - F.col("s0")) / F.col("len")))
-        .withColumn("b", F.least(F.lit(1.0), (F.col("hi") - F.col("s0")) / F.col("len")))
+        .withColumn("a", F.greatest(F.lit(0.0), F.try_divide(F.col("lo") - F.col("s0"), F.col("len"))))
+        .withColumn("b", F.least(F.lit(1.0), F.try_divide(F.col("hi") - F.col("s0"), F.col("len"))))
         .filter(F.col("b") > F.col("a"))
     )
     dx = F.col("x2") - F.col("x1")

@@ -104,7 +104,7 @@ def repaired_face_edges(nodes_on_original: DataFrame, face_edges: DataFrame, tol
     dx = F.col("bx") - F.col("ax")
     dy = F.col("by") - F.col("ay")
     l2 = dx * dx + dy * dy
-    t = F.greatest(F.lit(0.0), F.least(F.lit(1.0), ((F.col("foot_x") - F.col("ax")) * dx + (F.col("foot_y") - F.col("ay")) * dy) / l2))
+    t = F.greatest(F.lit(0.0), F.least(F.lit(1.0), F.try_divide((F.col("foot_x") - F.col("ax")) * dx + (F.col("foot_y") - F.col("ay")) * dy, l2)))
     j = (
         fc.join(ec, ["village", "cx", "cy"])
         .withColumn("_t", t)

@@ -209,3 +209,27 @@ def approx_chain_length_quantiles(pair_midlines: DataFrame, accuracy: int = 1000
     return q.select(F.posexplode("v").alias("i", "length_m")).select(
         F.element_at(F.array(*[F.lit(x) for x in QUANTILES]), F.col("i") + 1).alias("q"), "length_m"
     )
+
+
+# Late faces per village in DuckDB SQL (checks late_face_arrivals with its default cutoff).
+LATE_FACE_ARRIVALS_SQL = """
+SELECT village, count(*) AS n_late,
+       sum(CASE WHEN survey_no = 'रस्ता' OR substr(survey_no, 1, 1) = 'S' THEN 1 ELSE 0 END) AS n_late_narrow,
+       min(recorded_at) AS first_late, max(recorded_at) AS last_late
+FROM (SELECT DISTINCT face_id, village, survey_no, recorded_at FROM survey_faces)
+WHERE recorded_at > TIMESTAMPTZ '2024-06-30 00:00:00+00'
+GROUP BY village
+"""
+
+# Survey-number anomalies in DuckDB SQL (checks survey_no_anomalies).
+SURVEY_NO_ANOMALIES_SQL = r"""
+SELECT face_id, village, survey_no, issue FROM (
+  SELECT DISTINCT face_id, village, survey_no,
+    CASE WHEN survey_no IS NULL THEN 'null'
+         WHEN trim(survey_no, E' \t\r\n') = 'रस्ता' AND survey_no <> 'रस्ता' THEN 'padded_road'
+         WHEN regexp_full_match(trim(survey_no, E' \t\r\n'), 's[0-9]*') THEN 'lower_stream'
+         WHEN regexp_matches(survey_no, '^\s+S') THEN 'padded_stream'
+    END AS issue
+  FROM survey_faces
+) WHERE issue IS NOT NULL
+"""
