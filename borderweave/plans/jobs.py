@@ -239,3 +239,23 @@ def coverage_upsert(spark: SparkSession, base_dir: str, n_batches: int = 3) -> D
 
 def pair_chain_summary(pm: DataFrame) -> DataFrame:
     return ch.pair_chain_rows(pm)
+
+
+# ---- streaming --------------------------------------------------------------------
+def _faces_glob(base_dir: str) -> str:
+    return f"{base_dir.rstrip('/')}/survey_face[s].parquet"
+
+
+def faces_stream_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream the faces in, then start the stream again from its checkpoint: counts must not change."""
+    from borderweave.streaming.faces import run_face_ingest
+
+    out = new_run_dir(spark, "faces_stream")
+    run_face_ingest(spark, _faces_glob(base_dir), out)
+    return run_face_ingest(spark, _faces_glob(base_dir), out)
+
+
+def incremental_relabel(spark: SparkSession, base_dir: str) -> DataFrame:
+    from borderweave.streaming.faces import run_incremental_relabel
+
+    return run_incremental_relabel(model(spark, base_dir), _faces_glob(base_dir), new_run_dir(spark, "relabel"))

@@ -316,3 +316,21 @@ class Model:
             "village2",
             *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("nodes_to_original", "new_on_original", "nodes_to_midline", "new_on_midline")],
         )
+
+    # ---- reuse with other faces -----------------------------------------
+    FACE_TABLES = frozenset(
+        {
+            "clean_faces", "face_rings", "boundary_surveys", "narrow_faces", "narrow_strings", "projected_spans",
+            "plot_spans", "side_spans", "labelled_midlines", "label_length_summary", "original_narrow_spans",
+            "face_segments", "face_noded_edges", "repaired_face_edges",
+        }
+    )
+
+    def with_faces(self, faces: DataFrame) -> "Model":
+        """A model over other survey faces that reuses every table not derived from faces."""
+        inputs = Inputs(self.inputs.coverage, self.inputs.originals, faces, self.inputs.village_list)
+        m = Model(inputs, tol=self.tol, cell=self.cell, face_cell=self.face_cell, materialize=self.materialize)
+        for k, v in self.__dict__.items():
+            if k not in self.FACE_TABLES and k not in ("inputs",) and not k.startswith("_repaired_face"):
+                m.__dict__.setdefault(k, v)
+        return m
