@@ -223,7 +223,10 @@ def narrow_strings(matched: DataFrame, piece_segs: DataFrame, narrow: DataFrame,
     w = Window.partitionBy(*PIECE, "face_id").orderBy("lo")
     first = isl.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1)
     rl = ring_len.select("boundary_id", "village", "ring_len")
-    wrap = lambda c: F.when(c >= F.col("ring_len"), c - F.col("ring_len")).otherwise(c)
+
+    def wrap(c):
+        return F.when(c >= F.col("ring_len"), c - F.col("ring_len")).otherwise(c)
+
     first = first.join(rl, ["boundary_id", "village"]).select(
         *PIECE,
         "face_id",

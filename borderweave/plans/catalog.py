@@ -20,11 +20,13 @@ from borderweave.operators.labels import PLOT
 from borderweave.operators.pieces import PIECE
 from borderweave.operators.topology import VOID
 from borderweave.plans.model import Model
-from borderweave.session import new_run_dir
+from borderweave.session import new_run_dir, work_dir
 from borderweave.sources.tables import read_inputs
 
 
 def model(spark: SparkSession, base_dir: str, **kw) -> Model:
+    """The derived-table model over the inputs in ``base_dir``; makes sure checkpoints have a folder."""
+    work_dir(spark)
     return Model(read_inputs(spark, base_dir), **kw)
 
 
@@ -201,7 +203,7 @@ def original_labels(m: Model) -> DataFrame:
 
 def combined_original_labels(spark, base_dir):
     m = model(spark, base_dir)
-    rows = original_labels(m).join(m.listed, "village", "left_semi")
+    rows = original_labels(m).join(m.listed, "village", "left_semi").select("boundary_id", "village", "survey_no", "m_lo", "m_hi")
     return _write_and_read(rows, f"{new_run_dir(spark, 'combined_original_labels')}/combined_labels")
 
 
@@ -262,7 +264,9 @@ def face_noded_edges(spark, base_dir):
 
 
 def pair_disagreement(spark, base_dir):
-    return model(spark, base_dir).pair_disagreement
+    return model(spark, base_dir).pair_disagreement.select(
+        *PAIR_CHAIN, "village", "boundary_id", "from_m", "max_dev_m", "mean_dev_m", "length_ratio"
+    )
 
 
 def top_disagreeing_pairs(spark, base_dir, k: int = 100):
@@ -387,3 +391,58 @@ def coverage_gaps(spark, base_dir):
     return rings.filter("is_hole").select(
         F.col("ring_id").alias("hole_id"), "area_sqm", F.col("length_m").alias("perimeter_m"), "n_villages"
     )
+
+
+# ---- overlaps -----------------------------------------------------------------
+def _seg_side(segs: DataFrame, group: str, ring: str, key: str) -> DataFrame:
+    return segs.select(F.col(group).alias(key), F.col(ring).alias("ring"), "seq", "x1", "y1", "x2", "y2")
+
+
+def coverage_overlaps(spark, base_dir, min_area: float = 1e-4):
+    """Pairs of coverage parts that share area (more than ``min_area`` m², a tolerance squared).
+
+    Candidates are parts whose bounding boxes overlap; the area of each
+    candidate's intersection comes from the noded boundary integral.  An empty
+    result means the coverage is a valid partition.
+    """
+    from borderweave.operators.overlay import box_overlap_pairs, intersection_area, ring_boxes
+
+    m = model(spark, base_dir)
+    boxes = ring_boxes(m.clean_coverage, "shape_id")
+    pairs = box_overlap_pairs(boxes, "shape_id", m.cell)
+    segs = m.coverage_segments
+    area = intersection_area(
+        _seg_side(segs, "shape_id", "shape_id", "ka"), _seg_side(segs, "shape_id", "shape_id", "kb"), pairs, m.tol, m.cell
+    )
+    names = m.clean_coverage.filter("valid").select("shape_id", "village")
+    return (
+        area.filter(F.col("area") > min_area)
+        .join(names.withColumnRenamed("shape_id", "ka").withColumnRenamed("village", "village_a"), "ka")
+        .join(names.withColumnRenamed("shape_id", "kb").withColumnRenamed("village", "village_b"), "kb")
+        .select(
+            F.col("ka").alias("shape_a"), F.col("kb").alias("shape_b"), "village_a", "village_b", F.col("area").alias("overlap_sqm")
+        )
+    )
+
+
+def original_overlaps(spark, base_dir):
+    """Area shared by the original boundaries of every adjacent non-void pair (all parts of each village)."""
+    from borderweave.operators.overlay import intersection_area, ring_boxes
+
+    m = model(spark, base_dir)
+    vb = ring_boxes(m.clean_originals, "boundary_id", ["village"]).groupBy("village").agg(
+        F.min("minx").alias("minx"), F.min("miny").alias("miny")
+    )
+    pairs = (
+        m.void_free(m.adjacent_pairs)
+        .join(vb.select(F.col("village").alias("village1"), F.col("minx").alias("x1"), F.col("miny").alias("y1")), "village1")
+        .join(vb.select(F.col("village").alias("village2"), F.col("minx").alias("x2"), F.col("miny").alias("y2")), "village2")
+        .select(
+            F.col("village1").alias("ka"), F.col("village2").alias("kb"), F.least("x1", "x2").alias("ox"), F.least("y1", "y2").alias("oy")
+        )
+    )
+    segs = m.original_segments
+    area = intersection_area(
+        _seg_side(segs, "village", "boundary_id", "ka"), _seg_side(segs, "village", "boundary_id", "kb"), pairs, m.tol, m.cell
+    )
+    return area.select(F.col("ka").alias("village1"), F.col("kb").alias("village2"), F.col("area").alias("overlap_sqm"))

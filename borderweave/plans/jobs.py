@@ -92,8 +92,8 @@ def primal_run(spark: SparkSession, base_dir: str) -> DataFrame:
 def label_villages(m: Model, pairs: DataFrame, run_dir: str, batch_size: int = 50, stop_after_batches: int | None = None) -> int:
     """Write the one-sided labelled boundary of every listed village not yet committed.
 
-    Villages are processed in batches; each batch's side spans are written under
-    ``side_spans/village=<v>/attempt=<id>`` and only then committed to the ledger
+    Villages are processed in batches; each batch's side spans are appended under
+    ``side_spans/attempt=<id>`` and only then committed to the ledger
     ``finished`` (village, attempt).  A stop part-way leaves uncommitted attempt
     folders that readers ignore; a restart redoes exactly the uncommitted villages.
     Returns the number of batches written.
@@ -105,16 +105,17 @@ def label_villages(m: Model, pairs: DataFrame, run_dir: str, batch_size: int = 5
         done = spark.read.parquet(ledger).select("village").distinct()
     except Exception:  # no ledger yet: first run
         done = spark.createDataFrame([], "village string")
-    todo = m.listed.join(done, "village", "left_anti")
-    w = Window.orderBy("village")
-    todo = todo.withColumn("batch", F.floor((F.row_number().over(w) - 1) / batch_size)).checkpoint(eager=True)
-    n_batches = todo.agg(F.max("batch")).first()[0]
-    if n_batches is None:
+    todo = m.listed.join(done, "village", "left_anti").checkpoint(eager=True)
+    n_todo = todo.count()
+    if n_todo == 0:
         return 0
+    # Hash batches of about batch_size villages: no global ordering, so no single task sees the whole list.
+    n_batches = -(-n_todo // batch_size)
+    todo = todo.withColumn("batch", F.pmod(F.xxhash64("village"), F.lit(n_batches)))
     p = pairs.select("village1", "village2")
     sides = m.side_spans.join(p, ["village1", "village2"], "left_semi")
     written = 0
-    for b in range(int(n_batches) + 1):
+    for b in range(n_batches):
         if stop_after_batches is not None and written >= stop_after_batches:
             break
         vs = todo.filter(F.col("batch") == b).select("village")
@@ -122,7 +123,7 @@ def label_villages(m: Model, pairs: DataFrame, run_dir: str, batch_size: int = 5
             sides.join(vs, "village", "left_semi")
             .withColumn("attempt", F.lit(attempt))
             .write.mode("append")
-            .partitionBy("village", "attempt")
+            .partitionBy("attempt")
             .parquet(f"{run_dir}/side_spans")
         )
         vs.withColumn("attempt", F.lit(attempt)).withColumn("committed_at", F.current_timestamp()).write.mode("append").parquet(ledger)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -34,15 +35,17 @@ def build_session(
 def work_dir(spark: SparkSession) -> str:
     """The shared folder that jobs write their tables and checkpoints to.
 
-    It is the cluster's ``spark.checkpoint.dir``.  The folder must be on storage
-    every executor can reach; a job refuses to run without it rather than fall
-    back to a machine-local folder.
+    It is the cluster's ``spark.checkpoint.dir`` (or a checkpoint folder already
+    set on the context).  On a cluster the folder must be on storage every
+    executor can reach, so a job refuses to run without it rather than fall back
+    to a machine-local folder.  Only a ``local[...]`` session, where driver and
+    executors share one machine, gets a fresh scratch folder of its own.
     """
-    path = spark.conf.get(WORK_DIR_KEY, None)
+    path = spark.conf.get(WORK_DIR_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError(f"set {WORK_DIR_KEY} to a shared folder before running jobs that write tables")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(f"set {WORK_DIR_KEY} to a shared folder before running jobs that write tables")
+        path = tempfile.mkdtemp(prefix="borderweave-")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")

@@ -44,7 +44,10 @@ def test_merge_is_idempotent_and_order_free(spark):
     one = merge_coverage(empty, df).collect()
     two = merge_coverage(merge_coverage(empty, df.filter("shape_id = 2")), df.filter("shape_id = 1")).collect()
     again = merge_coverage(merge_coverage(empty, df), df).collect()
-    key = lambda rs: sorted((r.shape_id, r.village, r.digitized_at, len(r.ring)) for r in rs)
+
+    def key(rs):
+        return sorted((r.shape_id, r.village, r.digitized_at, len(r.ring)) for r in rs)
+
     assert key(one) == key(two) == key(again)
     assert key(one) == [(1, "a", T0 + dt.timedelta(days=1), 5), (2, "c", T0, 5)]
 
