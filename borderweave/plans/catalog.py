@@ -446,3 +446,28 @@ def original_overlaps(spark, base_dir):
         _seg_side(segs, "village", "boundary_id", "ka"), _seg_side(segs, "village", "boundary_id", "kb"), pairs, m.tol, m.cell
     )
     return area.select(F.col("ka").alias("village1"), F.col("kb").alias("village2"), F.col("area").alias("overlap_sqm"))
+
+
+# ---- face kinds from geometry -------------------------------------------------
+def face_model_features(m: Model) -> DataFrame:
+    """Per-face features of the road/stream/plot model, checkpointed once for fitting and scoring."""
+    from borderweave.operators.face_model import face_features, face_neighbours
+
+    nb = face_neighbours(m.face_segments, m.tol, m.face_cell)
+    return m._mat(face_features(m.clean_faces, nb, m.boundary_surveys))
+
+
+def narrow_face_model(spark, base_dir, holdout: float = 0.2):
+    """Predicted kind of every face without a survey number, from a forest fitted on the numbered faces.
+
+    The forest is fitted on the numbered faces outside a hash-chosen held-out
+    share; ``holdout_accuracy`` is its accuracy on that share, repeated on each row.
+    """
+    from borderweave.operators.face_model import fit_face_model, holdout_accuracy, is_held_out, predict_kinds
+
+    feats = face_model_features(model(spark, base_dir))
+    fitted = fit_face_model(feats.filter(~is_held_out(holdout)))
+    acc = holdout_accuracy(fitted, feats.filter(is_held_out(holdout)))
+    return predict_kinds(fitted, feats.filter(F.col("survey_no").isNull())).select(
+        "face_id", "village", "predicted_kind", "confidence", F.lit(acc).alias("holdout_accuracy")
+    )
