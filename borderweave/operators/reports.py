@@ -58,13 +58,8 @@ def village_list_reconciliation(listed: DataFrame, clean_cov: DataFrame, clean_o
 
 
 def missing_original_boundaries(clean_cov: DataFrame, clean_orig: DataFrame) -> DataFrame:
-    parts = clean_cov.filter("valid").groupBy("village").agg(
-        F.countDistinct("shape_id").alias("n_parts"), F.sum("area_sqm").alias("area_sqm")
-    )
-    allv = clean_cov.select("village").distinct()
-    parts = allv.join(parts, "village", "left").select(
-        "village", F.coalesce("n_parts", F.lit(0)).alias("n_parts"), F.coalesce("area_sqm", F.lit(0.0)).alias("area_sqm")
-    )
+    """Coverage villages without any original boundary row: their parts and cleaned area."""
+    parts = clean_cov.groupBy("village").agg(F.countDistinct("shape_id").alias("n_parts"), F.sum("area_sqm").alias("area_sqm"))
     return parts.join(clean_orig.select("village"), "village", "left_anti")
 
 
@@ -92,8 +87,8 @@ def face_area_check(clean_faces: DataFrame, max_rel: float = 0.05) -> DataFrame:
 
 
 def multipart_villages(clean_cov: DataFrame) -> DataFrame:
-    v = clean_cov.filter("valid")
-    g = v.groupBy("village").agg(
+    """Villages with two or more distinct parts; a part whose ring encloses nothing adds no area."""
+    g = clean_cov.groupBy("village").agg(
         F.countDistinct("shape_id").alias("n_parts"), F.sum("area_sqm").alias("area_sqm"), F.max("area_sqm").alias("_max")
     )
     return g.filter(F.col("n_parts") >= 2).select("village", "n_parts", "area_sqm", (F.col("_max") / F.col("area_sqm")).alias("largest_share"))
@@ -233,3 +228,51 @@ SELECT face_id, village, survey_no, issue FROM (
   FROM survey_faces
 ) WHERE issue IS NOT NULL
 """
+
+# Villages with several coverage parts, in DuckDB SQL (checks multipart_villages).
+MULTIPART_VILLAGES_SQL = """
+WITH parts AS (
+  SELECT DISTINCT shape_id, village, ring FROM midline_coverage
+), areas AS (
+  SELECT shape_id, village,
+    abs(list_sum(list_transform(range(1, len(ring) + 1), lambda i:
+      (ring[i].x - ring[1].x) * (ring[i % len(ring) + 1].y - ring[1].y)
+      - (ring[i % len(ring) + 1].x - ring[1].x) * (ring[i].y - ring[1].y)))) / 2 AS area
+  FROM parts
+)
+SELECT village, count(DISTINCT shape_id) AS n_parts, sum(area) AS area_sqm, max(area) / sum(area) AS largest_share
+FROM areas GROUP BY village HAVING count(DISTINCT shape_id) >= 2
+"""
+
+# Coverage villages with no original boundary row, in DuckDB SQL (checks missing_original_boundaries).
+MISSING_ORIGINAL_BOUNDARIES_SQL = """
+WITH parts AS (
+  SELECT DISTINCT shape_id, village, ring FROM midline_coverage
+), areas AS (
+  SELECT shape_id, village,
+    abs(list_sum(list_transform(range(1, len(ring) + 1), lambda i:
+      (ring[i].x - ring[1].x) * (ring[i % len(ring) + 1].y - ring[1].y)
+      - (ring[i % len(ring) + 1].x - ring[1].x) * (ring[i].y - ring[1].y)))) / 2 AS area
+  FROM parts
+)
+SELECT village, count(DISTINCT shape_id) AS n_parts, sum(area) AS area_sqm
+FROM areas WHERE village NOT IN (SELECT village FROM original_boundaries)
+GROUP BY village
+"""
+
+# Faces whose stated area strays from their ring's area, in DuckDB SQL (checks face_area_check, max_rel 0.05).
+FACE_AREA_CHECK_SQL = """
+WITH f AS (
+  SELECT DISTINCT face_id, village, area_sqm, ring FROM survey_faces WHERE area_sqm IS NOT NULL
+), a AS (
+  SELECT face_id, village, area_sqm AS stated_sqm,
+    abs(list_sum(list_transform(range(1, len(ring) + 1), lambda i:
+      (ring[i].x - ring[1].x) * (ring[i % len(ring) + 1].y - ring[1].y)
+      - (ring[i % len(ring) + 1].x - ring[1].x) * (ring[i].y - ring[1].y)))) / 2 AS ring_sqm
+  FROM f
+)
+SELECT face_id, village, stated_sqm, ring_sqm,
+  CASE WHEN ring_sqm = 0 THEN NULL ELSE abs(stated_sqm - ring_sqm) / ring_sqm END AS rel_diff
+FROM a
+WHERE ring_sqm = 0 OR abs(stated_sqm - ring_sqm) / ring_sqm > 0.05
+"""

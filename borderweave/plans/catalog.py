@@ -294,7 +294,7 @@ def survey_no_anomalies(spark, base_dir):
 
 
 def face_area_check(spark, base_dir, max_rel: float = 0.05):
-    return reports.face_area_check(model(spark, base_dir).clean_faces.filter("valid"), max_rel)
+    return reports.face_area_check(model(spark, base_dir).clean_faces, max_rel)
 
 
 def multipart_villages(spark, base_dir):
@@ -343,7 +343,7 @@ def narrow_length_by_village(spark, base_dir):
 
 
 def late_face_arrivals(spark, base_dir, cutoff: str = "2024-06-30 00:00:00"):
-    return reports.late_face_arrivals(model(spark, base_dir).clean_faces.filter("valid"), cutoff)
+    return reports.late_face_arrivals(model(spark, base_dir).clean_faces, cutoff)
 
 
 def approx_survey_numbers(spark, base_dir):
