@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from borderweave.functions.geometry import segment_distance
 from borderweave.functions.rings import let
 from borderweave.operators.ingest import is_narrow
 from borderweave.operators.intervals import merge_intervals
@@ -200,10 +201,32 @@ def covered_intervals(segs: DataFrame, seg_key: list[str], faces: DataFrame, cel
     )
 
 
+_FACE_EDGES = (
+    "transform(sequence(0, size(fv) - 1), i -> named_struct('ex1', fv[i].x, 'ey1', fv[i].y, "
+    "'ex2', fv[(i + 1) % size(fv)].x, 'ey2', fv[(i + 1) % size(fv)].y))"
+)
+
+
 def boundary_surveys(faces: DataFrame, orig_segs: DataFrame, cell: float, tol: float) -> DataFrame:
-    """Faces with a point within ``tol`` of an original ring of the same village."""
-    segs = orig_segs.select("boundary_id", "seq", "village", "x1", "y1", "x2", "y2", "len", "m0")
-    hits = covered_intervals(segs, ["boundary_id", "seq"], faces, cell, tol, "m0").select("face_id").distinct()
+    """Faces whose ring comes within ``tol`` of an original ring of the same village.
+
+    Face edges and ring segments are exploded to the grid cells their boxes
+    (grown by ``tol``) cover and meet by an equi-join on (village, cell); each
+    candidate pair is then tested by the exact segment-to-segment distance.
+    """
+    edges = faces.select("village", "face_id", F.explode(F.expr(_FACE_EDGES)).alias("e")).select("village", "face_id", "e.*")
+    ec = _cells(_cells(edges, "ex1", "ex2", cell, tol, "cx"), "ey1", "ey2", cell, tol, "cy")
+    segs = orig_segs.select("village", "x1", "y1", "x2", "y2")
+    sc = _cells(_cells(segs, "x1", "x2", cell, tol, "cx"), "y1", "y2", cell, tol, "cy")
+    c = F.col
+    near = segment_distance(c("ex1"), c("ey1"), c("ex2"), c("ey2"), c("x1"), c("y1"), c("x2"), c("y2")) <= tol
+    boxes = (
+        (F.least("x1", "x2") <= F.greatest("ex1", "ex2") + tol)
+        & (F.greatest("x1", "x2") >= F.least("ex1", "ex2") - tol)
+        & (F.least("y1", "y2") <= F.greatest("ey1", "ey2") + tol)
+        & (F.greatest("y1", "y2") >= F.least("ey1", "ey2") - tol)
+    )
+    hits = ec.join(sc, ["village", "cx", "cy"]).filter(boxes & near).select("face_id").distinct()
     return faces.join(hits, "face_id", "left_semi").select("face_id", "village", "survey_no", "kind")
 
 
