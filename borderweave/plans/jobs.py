@@ -89,7 +89,7 @@ def primal_run(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 # ---- second job ---------------------------------------------------------------
-def label_villages(m: Model, pairs: DataFrame, run_dir: str, batch_size: int = 50, stop_after_batches: int | None = None) -> int:
+def label_villages(m: Model, pairs: DataFrame, run_dir: str, batch_size: int = 2000, stop_after_batches: int | None = None) -> int:
     """Write the one-sided labelled boundary of every listed village not yet committed.
 
     Villages are processed in batches; each batch's side spans are appended under
@@ -163,7 +163,7 @@ def finish_labels(m: Model, pairs: DataFrame, run_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
-def run_labels(m: Model, adjacency_path: str, run_dir: str, stop_after_batches: int | None = None, batch_size: int = 50) -> DataFrame | None:
+def run_labels(m: Model, adjacency_path: str, run_dir: str, stop_after_batches: int | None = None, batch_size: int = 2000) -> DataFrame | None:
     spark = m.inputs.coverage.sparkSession
     pairs, _ = read_adjacency_file(spark, adjacency_path)
     label_villages(m, pairs, run_dir, batch_size=batch_size, stop_after_batches=stop_after_batches)
