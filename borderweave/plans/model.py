@@ -58,15 +58,15 @@ class Model:
     # ---- cleaned inputs -------------------------------------------------
     @cached_property
     def clean_coverage(self) -> DataFrame:
-        return ingest.clean_coverage(self.inputs.coverage)
+        return self._mat(ingest.clean_coverage(self.inputs.coverage))
 
     @cached_property
     def clean_originals(self) -> DataFrame:
-        return ingest.clean_originals(self.inputs.originals)
+        return self._mat(ingest.clean_originals(self.inputs.originals))
 
     @cached_property
     def clean_faces(self) -> DataFrame:
-        return ingest.clean_faces(self.inputs.faces)
+        return self._mat(ingest.clean_faces(self.inputs.faces))
 
     @cached_property
     def listed(self) -> DataFrame:
@@ -75,7 +75,7 @@ class Model:
     # ---- segments -------------------------------------------------------
     @cached_property
     def coverage_segments(self) -> DataFrame:
-        return ring_segments(self.clean_coverage, "shape_id", ["village"])
+        return self._mat(ring_segments(self.clean_coverage, "shape_id", ["village"]))
 
     @cached_property
     def original_segments(self) -> DataFrame:
@@ -283,7 +283,7 @@ class Model:
 
     @cached_property
     def face_segments(self) -> DataFrame:
-        return ring_segments(self.clean_faces, "face_id", ["village"], measure=False)
+        return self._mat(ring_segments(self.clean_faces, "face_id", ["village"], measure=False))
 
     @cached_property
     def face_noded_edges(self) -> DataFrame:
