@@ -425,8 +425,13 @@ def coverage_overlaps(spark, base_dir, min_area: float = 1e-4):
     )
 
 
-def original_overlaps(spark, base_dir):
-    """Area shared by the original boundaries of every adjacent non-void pair (all parts of each village)."""
+def original_overlaps(spark, base_dir, tol: float = 1e-6):
+    """Area shared by the original boundaries of every adjacent non-void pair (all parts of each village).
+
+    Original rings of neighbours overlap by thin slivers, some narrower than the
+    library's snapping tolerance, so they are noded at ``tol`` (a micrometre):
+    only true crossings and touching vertices join the two boundaries.
+    """
     from borderweave.operators.overlay import intersection_area, ring_boxes
 
     m = model(spark, base_dir)
@@ -443,7 +448,7 @@ def original_overlaps(spark, base_dir):
     )
     segs = m.original_segments
     area = intersection_area(
-        _seg_side(segs, "village", "boundary_id", "ka"), _seg_side(segs, "village", "boundary_id", "kb"), pairs, m.tol, m.cell
+        _seg_side(segs, "village", "boundary_id", "ka"), _seg_side(segs, "village", "boundary_id", "kb"), pairs, tol, m.cell
     )
     return area.select(F.col("ka").alias("village1"), F.col("kb").alias("village2"), F.col("area").alias("overlap_sqm"))
 
