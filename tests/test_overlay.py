@@ -122,3 +122,39 @@ def test_box_pairs_only_for_overlapping_boxes(spark, segs):
         if i < j and max(b[i][0], b[j][0]) < min(b[i][2], b[j][2]) and max(b[i][1], b[j][1]) < min(b[i][3], b[j][3])
     }
     assert got == want
+
+
+def _write_inputs(spark, folder, parts):
+    """Write a made-up coverage (and its copy as originals) as the four input tables in ``folder``."""
+    from tests.helpers import inputs
+
+    i = inputs(spark, parts)
+    i.coverage.write.parquet(f"{folder}/midline_coverage.parquet")
+    i.originals.write.parquet(f"{folder}/original_boundaries.parquet")
+    i.faces.write.parquet(f"{folder}/survey_faces.parquet")
+    i.village_list.write.parquet(f"{folder}/village_list.parquet")
+
+
+def test_coverage_overlaps_query(spark, tmp_path):
+    from tests.helpers import rect
+    from borderweave.plans import catalog
+
+    # Invented parts: a and b share a border; c overlaps a by 2 x 10 m²; d repeats a's ring under another id.
+    parts = [
+        (1, "a", rect(0, 0, 10, 10)),
+        (2, "b", rect(10, 0, 20, 10, extra=[(15, 0)])),
+        (3, "c", rect(8, 0, 18, 10)),
+        (4, "d", rect(0, 0, 10, 10)),
+        (1, "a", rect(0, 0, 10, 10)),
+    ]
+    _write_inputs(spark, str(tmp_path), parts)
+    got = {(r.shape_a, r.shape_b, r.village_a, r.village_b): round(r.overlap_sqm, 6) for r in catalog.coverage_overlaps(spark, str(tmp_path)).collect()}
+    assert got == {(1, 3, "a", "c"): 20.0, (1, 4, "a", "d"): 100.0, (2, 3, "b", "c"): 80.0, (3, 4, "c", "d"): 20.0}
+
+
+def test_coverage_of_tables_has_no_overlaps(spark, data_dir):
+    import os
+
+    from borderweave.plans import catalog
+
+    assert catalog.coverage_overlaps(spark, os.path.join(data_dir, "sf0.001")).count() == 0
