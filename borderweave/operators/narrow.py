@@ -153,13 +153,26 @@ def _seg_cells(segs: DataFrame, cell: float, tol: float) -> DataFrame:
 
 
 def candidate_pairs(segs: DataFrame, seg_key: list[str], faces: DataFrame, cell: float, tol: float) -> DataFrame:
-    """Distinct (segment, face) pairs of one village whose boxes come within ``tol``."""
-    fc = _face_cells(faces, cell, tol).select("village", "face_id", "cx", "cy")
-    sc = _seg_cells(segs.select(*seg_key, "village", "x1", "y1", "x2", "y2"), cell, tol).select(*seg_key, "village", "cx", "cy")
-    pairs = sc.join(fc, ["village", "cx", "cy"]).select(*seg_key, "village", "face_id").distinct()
+    """(segment, face) pairs of one village whose boxes come within ``tol``, each exactly once.
+
+    Both sides are exploded to the grid cells their grown boxes cover and meet
+    in one equi-join carrying all their columns.  A pair sharing several cells is
+    kept only in its reference cell, the lowest cell both ranges cover, so no
+    distinct and no re-join of either side is needed.
+    """
+    fc = _face_cells(faces, cell, tol).withColumn("_fx", F.floor((F.col("fx0") - tol) / cell)).withColumn(
+        "_fy", F.floor((F.col("fy0") - tol) / cell)
+    )
+    sc = (
+        _seg_cells(segs, cell, tol)
+        .withColumn("_sx", F.floor((F.least("x1", "x2") - tol) / cell))
+        .withColumn("_sy", F.floor((F.least("y1", "y2") - tol) / cell))
+    )
+    ref = (F.col("cx") == F.greatest("_fx", "_sx")) & (F.col("cy") == F.greatest("_fy", "_sy"))
     return (
-        pairs.join(segs, seg_key + ["village"])
-        .join(faces, ["village", "face_id"])
+        sc.join(fc, ["village", "cx", "cy"])
+        .filter(ref)
+        .drop("cx", "cy", "_fx", "_fy", "_sx", "_sy")
         .filter(
             (F.least("x1", "x2") <= F.col("fx1") + tol)
             & (F.greatest("x1", "x2") >= F.col("fx0") - tol)
