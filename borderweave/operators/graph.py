@@ -51,6 +51,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         e = nxt
         if changed == 0:
             break
+    else:
+        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     lab = _both(e).groupBy("src").agg(F.least(F.min("dst"), F.first("src")).alias("component"))
     return nodes.select("node").distinct().join(lab.withColumnRenamed("src", "node"), "node", "left").select(
         "node", F.coalesce("component", "node").alias("component")
