@@ -9,6 +9,8 @@ within one line, so each line's points are folded in order by one JVM-side
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -49,11 +51,21 @@ def insert_points(feet: DataFrame, vertices: DataFrame, line: list[str], point_i
     return g.select(*line, F.explode(F.expr(fold)).alias("o")).select(*line, "o.id.*", F.col("o.is_new"))
 
 
-def repaired_original_edges(nodes_on_original: DataFrame, piece_segs: DataFrame, tol: float = 0.05) -> tuple[DataFrame, DataFrame]:
-    """Insert projected midline vertices into each matched piece; returns (per-piece counts, per-foot decisions)."""
+def _same(df: DataFrame) -> DataFrame:
+    return df
+
+
+def repaired_original_edges(
+    nodes_on_original: DataFrame, piece_segs: DataFrame, tol: float = 0.05, keep: Callable[[DataFrame], DataFrame] = _same
+) -> tuple[DataFrame, DataFrame]:
+    """Insert projected midline vertices into each matched piece; returns (per-piece counts, per-foot decisions).
+
+    ``keep`` materialises the decisions (for example a checkpoint) before the
+    counts are taken from them, so callers that read both compute them once.
+    """
     used = piece_segs.join(nodes_on_original.select(*PIECE).distinct(), PIECE, "left_semi")
     verts = piece_vertices(used)
-    dec = insert_points(nodes_on_original, verts, PIECE, [*PAIR_CHAIN, "vseq"], tol)
+    dec = keep(insert_points(nodes_on_original, verts, PIECE, [*PAIR_CHAIN, "vseq"], tol))
     counts = dec.groupBy(*PIECE).agg(
         F.sum(F.col("is_new").cast("long")).alias("n_new"), F.sum((~F.col("is_new")).cast("long")).alias("n_reused")
     )
@@ -63,11 +75,17 @@ def repaired_original_edges(nodes_on_original: DataFrame, piece_segs: DataFrame,
     return out, dec
 
 
-def repaired_midline_edges(nodes_on_midline: DataFrame, chain_segs: DataFrame, chains: DataFrame, tol: float = 0.1) -> tuple[DataFrame, DataFrame]:
+def repaired_midline_edges(
+    nodes_on_midline: DataFrame,
+    chain_segs: DataFrame,
+    chains: DataFrame,
+    tol: float = 0.1,
+    keep: Callable[[DataFrame], DataFrame] = _same,
+) -> tuple[DataFrame, DataFrame]:
     """Insert projected piece vertices of both villages into each pair midline; (per-chain counts, decisions)."""
     used = chain_segs.join(nodes_on_midline.select(*PAIR_CHAIN).distinct(), PAIR_CHAIN, "left_semi")
     verts = chain_vertices(used)
-    dec = insert_points(nodes_on_midline, verts, PAIR_CHAIN, [*PIECE, "vseq"], tol)
+    dec = keep(insert_points(nodes_on_midline, verts, PAIR_CHAIN, [*PIECE, "vseq"], tol))
     counts = dec.groupBy(*PAIR_CHAIN).agg(
         F.sum(F.col("is_new").cast("long")).alias("n_new"), F.sum((~F.col("is_new")).cast("long")).alias("n_reused")
     )

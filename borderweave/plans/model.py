@@ -267,11 +267,11 @@ class Model:
 
     @cached_property
     def _repaired_original(self) -> tuple[DataFrame, DataFrame]:
-        return repair.repaired_original_edges(self.nodes_on_original, self.piece_segments, tol=0.05)
+        return repair.repaired_original_edges(self.nodes_on_original, self.piece_segments, tol=0.05, keep=self._mat)
 
     @cached_property
     def _repaired_midline(self) -> tuple[DataFrame, DataFrame]:
-        return repair.repaired_midline_edges(self.nodes_on_midline, self.pair_chain_segments, self.pair_chains, tol=0.1)
+        return repair.repaired_midline_edges(self.nodes_on_midline, self.pair_chain_segments, self.pair_chains, tol=0.1, keep=self._mat)
 
     @property
     def repaired_original_edges(self) -> DataFrame:
