@@ -180,9 +180,17 @@ def label_run(spark: SparkSession, base_dir: str) -> DataFrame:
     return run_labels(m, f"{primal_dir}/adjacency.json", new_run_dir(spark, "labels"))
 
 
-def labelling_restart(spark: SparkSession, base_dir: str, stop_after_batches: int = 1, batch_size: int = 20) -> DataFrame:
-    """Labelling stopped after some village batches, restarted, then run once more: one clean result."""
+def labelling_restart(
+    spark: SparkSession, base_dir: str, stop_after_batches: int = 1, batch_size: int | None = None, n_batches: int = 4
+) -> DataFrame:
+    """Labelling stopped after some village batches, restarted, then run once more: one clean result.
+
+    Without ``batch_size`` the listed villages are split into about ``n_batches``
+    batches, so the stop falls part-way whatever the size of the list.
+    """
     m = model(spark, base_dir)
+    if batch_size is None:
+        batch_size = max(1, -(-m.listed.count() // n_batches))
     primal_dir = new_run_dir(spark, "primal")
     run_primal(m, primal_dir)
     adj = f"{primal_dir}/adjacency.json"
