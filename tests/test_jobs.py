@@ -37,6 +37,10 @@ def test_restart_equals_clean_run(spark, small, clean_run):
     assert _rows(jobs.labelling_restart(spark, small, stop_after_batches=1, batch_size=3)) == clean_run
 
 
+def test_restart_with_batches_by_count_equals_clean_run(spark, small, clean_run):
+    assert _rows(jobs.labelling_restart(spark, small, stop_after_batches=2, n_batches=5)) == clean_run
+
+
 def test_incremental_relabel_equals_clean_run(spark, small, clean_run):
     assert _rows(jobs.incremental_relabel(spark, small)) == clean_run
 
