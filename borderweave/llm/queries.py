@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from borderweave.llm.decontamination import find_benchmark, is_contaminated
 from borderweave.llm.mixing import draw_mix, word_count
+from borderweave.llm.quality import rate_documents, train_line_model
 from borderweave.llm.sharding import assign_shards
+from borderweave.llm.similarity_join import similar_documents
 
 #: Weights of the sources in turn, by name.
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -49,3 +51,15 @@ def benchmark_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         is_contaminated().alias("contaminated"),
     )
+
+
+def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Count words, symbols and repeats of every document and decide from its content lines whether to keep it."""
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
+    model = train_line_model(docs, read_table(spark, base_dir, "labels"))
+    return rate_documents(docs, model, keep_text=False)
+
+
+def similar_document_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Group all documents that share 80 % of their five-word shingles, directly or through others."""
+    return similar_documents(read_table(spark, base_dir, "documents")).drop("set_id")
