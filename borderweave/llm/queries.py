@@ -10,6 +10,7 @@ from borderweave.llm.mixing import draw_mix, word_count
 from borderweave.llm.quality import rate_documents, train_line_model
 from borderweave.llm.sharding import assign_shards
 from borderweave.llm.similarity_join import similar_documents
+from borderweave.llm.toxicity import score_documents, train_classifier
 
 #: Weights of the sources in turn, by name.
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -63,3 +64,13 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
 def similar_document_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Group all documents that share 80 % of their five-word shingles, directly or through others."""
     return similar_documents(read_table(spark, base_dir, "documents")).drop("set_id")
+
+
+def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Score all documents for toxicity; a fifth of them, chosen by a checksum of the id, is held out of training."""
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
+    classifier = train_classifier(docs, read_table(spark, base_dir, "labels").filter(~held_out))
+    return score_documents(docs, classifier, keep_text=False).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )

@@ -140,10 +140,10 @@ def windows(hashes: np.ndarray, first: np.ndarray, size: int) -> tuple[np.ndarra
     return mix(out), begin
 
 
-def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: bool = False) -> np.ndarray:
     """Hashes of the byte spans from ``starts`` to ``ends``; spans of equal bytes have equal hashes."""
     up, down = POWERS.first(len(data) + 1)
-    total = np.concatenate((np.zeros(1, U64), np.cumsum(EXACT[data] * up[:-1], dtype=U64)))
+    total = np.concatenate((np.zeros(1, U64), np.cumsum((LOWERED if lower else EXACT)[data] * up[:-1], dtype=U64)))
     return mix((total[ends] - total[starts]) * down[starts])
 
 
