@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,9 @@ from borderweave.llm.mixing import draw_mix, word_count
 from borderweave.llm.quality import rate_documents, train_line_model
 from borderweave.llm.sharding import assign_shards
 from borderweave.llm.similarity_join import similar_documents
+from borderweave.llm.token_files import read_token_file, write_token_file
 from borderweave.llm.toxicity import score_documents, train_classifier
+from borderweave.session import new_run_dir
 
 #: Weights of the sources in turn, by name.
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -74,3 +78,14 @@ def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     return score_documents(docs, classifier, keep_text=False).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )
+
+
+def token_file_contents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the token ids of all documents to an entropy-coded file and say what the file holds of each.
+
+    The tokenizer is ``word_bpe_49k.json`` in the folder that TOKENIZER_DIR names.
+    """
+    path = new_run_dir(spark, "token-file")
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    write_token_file(read_table(spark, base_dir, "documents"), path, tokenizer, end_id=1)
+    return read_token_file(spark, path).drop("ids")
