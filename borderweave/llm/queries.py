@@ -8,7 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from borderweave.llm.decontamination import find_benchmark, is_contaminated
+from borderweave.llm.licenses import scan_licenses
+from borderweave.llm.line_templates import template_lines
 from borderweave.llm.mixing import draw_mix, word_count
+from borderweave.llm.passages import repeated_passages
 from borderweave.llm.quality import rate_documents, train_line_model
 from borderweave.llm.sharding import assign_shards
 from borderweave.llm.similarity_join import similar_documents
@@ -67,7 +70,7 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def similar_document_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Group all documents that share 80 % of their five-word shingles, directly or through others."""
-    return similar_documents(read_table(spark, base_dir, "documents")).drop("set_id")
+    return similar_documents(read_table(spark, base_dir, "documents")).drop("set_id", "group_id")
 
 
 def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -89,3 +92,18 @@ def token_file_contents(spark: SparkSession, base_dir: str) -> DataFrame:
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     write_token_file(read_table(spark, base_dir, "documents"), path, tokenizer, end_id=1)
     return read_token_file(spark, path).drop("ids")
+
+
+def repeated_document_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """List the paragraphs of 25 words or more that repeat in the documents, exactly or nearly."""
+    return repeated_passages(read_table(spark, base_dir, "documents"))
+
+
+def document_template_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """List the lines that follow a template which ten documents or more share."""
+    return template_lines(read_table(spark, base_dir, "documents"))
+
+
+def document_licenses(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Name the licenses whose notices each document holds."""
+    return scan_licenses(read_table(spark, base_dir, "documents").select("doc_id", "text"), keep_text=False)

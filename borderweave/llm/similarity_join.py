@@ -24,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from borderweave.llm.columns import add_text_columns
@@ -48,13 +48,13 @@ def text_sets(texts: pa.Array, size: int) -> Iterator[tuple[np.ndarray, np.ndarr
         yield hashes[~earlier], np.searchsorted(text_no[~earlier], np.arange(len(first)))
 
 
-def _set_ids(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
+def set_hashes(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
     """One hash for each set; equal sets have equal hashes."""
     total = np.concatenate((np.zeros(1, U64), np.cumsum(mix(hashes ^ U64(0xA5A5A5A5)), dtype=U64)))
     return mix(total[first[1:]] - total[first[:-1]] + np.diff(first).astype(U64)).view(np.int64)
 
 
-def with_set_ids(docs: DataFrame, size: int, keep_text: bool) -> DataFrame:
+def withset_hashes(docs: DataFrame, size: int, keep_text: bool) -> DataFrame:
     """Add ``n_shingles``, the size of each document's set of word n-grams, and ``set_id``, a hash of the set."""
 
     def start():
@@ -62,7 +62,7 @@ def with_set_ids(docs: DataFrame, size: int, keep_text: bool) -> DataFrame:
             counts, ids = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
             for hashes, first in text_sets(texts, size):
                 counts.append(np.diff(first))
-                ids.append(_set_ids(hashes, first))
+                ids.append(set_hashes(hashes, first))
             return [pa.array(np.concatenate(counts)), pa.array(np.concatenate(ids))]
 
         return compute
@@ -87,7 +87,7 @@ def _sampled_ngrams(docs: DataFrame, size: int) -> DataFrame:
     def choose(texts: pa.Array):
         ngrams, ids = [np.zeros(0, U64)], [np.zeros(0, np.int64)]
         for hashes, first in text_sets(texts, size):
-            ids.append(np.repeat(_set_ids(hashes, first), np.diff(first))[hashes < SAMPLED])
+            ids.append(np.repeat(set_hashes(hashes, first), np.diff(first))[hashes < SAMPLED])
             ngrams.append(hashes[hashes < SAMPLED])
         ngrams, ids = np.concatenate(ngrams), np.concatenate(ids)
         order = np.lexsort((ids, ngrams))
@@ -114,7 +114,7 @@ def _leading_ngrams(sets: DataFrame, size: int, percent: int, frequent: np.ndarr
             order = np.lexsort((hashes, late, text_no))
             place = np.arange(len(hashes)) - first[text_no]
             leading = place < (counts - -(-counts * percent // 100) + 1)[text_no]
-            yield hashes[order][leading], np.repeat(_set_ids(hashes, first), counts)[leading]
+            yield hashes[order][leading], np.repeat(set_hashes(hashes, first), counts)[leading]
 
     return _ngram_rows(sets, choose)
 
@@ -252,7 +252,7 @@ def linked_sets(docs: DataFrame, sets: DataFrame, size: int, percent: int) -> Da
 
     # One document of each set that may have a partner.
     texts = (
-        with_set_ids(docs.select("doc_id", "text"), size, keep_text=True)
+        withset_hashes(docs.select("doc_id", "text"), size, keep_text=True)
         .join(
             _broadcast_if_small(left.select("set_id", "example"), n_left),
             ["set_id"],
@@ -268,6 +268,15 @@ def linked_sets(docs: DataFrame, sets: DataFrame, size: int, percent: int) -> Da
     blocks = leading.groupBy("ngram").agg(F.min("set_id").alias("block"), F.count(F.lit(1)).alias("n")).filter("n > 1")
     members = leading.join(blocks.select("ngram", "block"), "ngram").select("block", "set_id").distinct().checkpoint()
 
+    return join_blocks(members, texts, size, percent)
+
+
+def join_blocks(members: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links between similar sets that are in one block.
+
+    ``members`` (``block``, ``set_id``) says which sets may be similar;
+    ``texts`` has one ``text`` for each ``set_id``, and ``n_shingles``.
+    """
     chunks = F.ceil(F.greatest(F.sum("n_shingles") / CHUNK_NGRAMS, F.count(F.lit(1)) / CHUNK_SETS)).cast("int")
     sized = members.join(texts.select("set_id", "n_shingles"), "set_id").groupBy("block").agg(chunks.alias("n_chunks"))
     own = F.pmod(F.xxhash64("set_id"), F.col("n_chunks")).cast("int")
@@ -298,12 +307,12 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     are linked when they share ``percent`` % of all their n-grams or more.
 
     Returns one row for each document: ``doc_id``, ``n_shingles`` (size of its
-    set), ``set_id`` and ``component_id``, the smallest doc_id of its group.  A
+    set), ``set_id``, ``group_id`` and ``component_id``, the smallest doc_id of its group.  A
     document without words has no links.  Rows that repeat an id are documents
     of their own; one without an id takes its group's smallest, or null.
     """
     work_dir(docs.sparkSession)
-    rows = with_set_ids(docs.select("doc_id", "text"), size, keep_text=False).checkpoint()
+    rows = withset_hashes(docs.select("doc_id", "text"), size, keep_text=False).checkpoint()
     sets = (
         rows.filter("n_shingles > 0")
         .groupBy("set_id")
@@ -316,15 +325,39 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
         .select("set_id", "example", F.coalesce("component", "set_id").alias("component"))
     )
     firsts = smallest.groupBy("component").agg(F.min("example").alias("component_id"))
-    labelled = smallest.join(firsts, "component").select("set_id", "component_id")
+    labelled = smallest.join(firsts, "component").select("set_id", F.col("component").alias("group_id"), "component_id")
     return rows.join(labelled, "set_id", "left").select(
         "doc_id",
         "n_shingles",
         "set_id",
+        "group_id",
         F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"),
     )
 
 
-def is_first_of_group() -> Column:
-    """Whether a document is the one of its group with the smallest id, or has no group to compare by id."""
-    return F.col("component_id").isNull() | F.col("doc_id").eqNullSafe(F.col("component_id"))
+def first_of_each_group(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with one document of each group of similar ones: that of the smallest doc_id.
+
+    Documents without an id come last in their group; those without words all stay.
+    """
+    groups = similar_documents(docs, size, percent).filter("group_id is not null").checkpoint()
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "set_id")
+    stays = groups.groupBy("group_id").agg(F.min(order).alias("least"))
+    keys = groups.groupBy("group_id", "doc_id", "set_id").count().join(stays, "group_id")
+    stay = F.col("doc_id").eqNullSafe(F.col("least.doc_id")) & (F.col("set_id") == F.col("least.set_id"))
+    # Documents to drop, and those whose row repeats.
+    marked = (
+        keys.filter(~stay | (F.col("count") > 1))
+        .select(F.col("doc_id").alias("marked_id"), F.col("set_id").alias("marked_set"), stay.alias("stays"))
+        .checkpoint()
+    )
+    n_marked, repeats = marked.agg(F.count(F.lit(1)), F.max("stays")).first()
+    found = with_set_ids(docs, size, keep_text=True).join(
+        _broadcast_if_small(marked, n_marked),
+        (F.col("set_id") == F.col("marked_set")) & F.col("doc_id").eqNullSafe(F.col("marked_id")),
+        "left",
+    )
+    first = found.filter(F.col("stays").isNull())
+    if repeats:
+        first = first.unionByName(found.filter("stays").dropDuplicates(["marked_id", "marked_set"]))
+    return first.select(*docs.columns)
