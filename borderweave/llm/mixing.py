@@ -37,6 +37,11 @@ def permuted(x: Column, n: Column, key: Column, rounds: int = 16) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.lit(rounds)), x.cast("long"), swap)
 
 
+def _once(df: DataFrame, **columns: Column) -> DataFrame:
+    """Add columns so that later expressions use their values and don't compute them again."""
+    return df.select("*", F.inline(F.array(F.struct(*[c.alias(name) for name, c in columns.items()]))))
+
+
 def source_targets(sizes: DataFrame, weights: Sequence[float], max_repeats: float) -> DataFrame:
     """Add each source's ``target`` to ``sizes`` (one row for each source: source, source_size).
 
@@ -136,25 +141,22 @@ def draw_mix(
     for _, quota, _ in known:
         total += quota
         ends.append(total)
-    slots = spark.range(total).select(
-        F.floor(F.col("id") / shard_blocks).alias("output_shard"),
-        permuted(F.col("id"), F.lit(max(total, 1)), F.lit(seed)).alias("dealt"),
-    )
     ends_before, all_blocks = F.lit([0, *ends]), F.lit([max(b, 1) for *_, b in known] or [1])
+    dealt = permuted(F.col("id"), F.lit(max(total, 1)), F.lit(seed))
+    source_no = F.size(F.filter(F.lit(ends or [0]), lambda end: end <= F.col("dealt")))
+    n_blocks = F.element_at(all_blocks, F.col("source_no") + 1)
+    draw = F.col("dealt") - F.element_at(ends_before, F.col("source_no") + 1)
+    key = F.xxhash64(F.lit(seed), F.col("source_no"), F.col("pass"))
+    slots = _once(spark.range(total), dealt=dealt)
+    slots = _once(slots, source_no=source_no)
+    slots = _once(slots, n_blocks=n_blocks, draw=draw % n_blocks, **{"pass": F.floor(draw / n_blocks).cast("int")})
+    slots = _once(slots, key=key)
     taken = (
-        slots.withColumn("source_no", F.size(F.filter(F.lit(ends or [0]), lambda end: end <= F.col("dealt"))))
-        .withColumn("draw", F.col("dealt") - F.element_at(ends_before, F.col("source_no") + 1))
-        .withColumn("n_blocks", F.element_at(all_blocks, F.col("source_no") + 1))
-        .withColumn("pass", F.floor(F.col("draw") / F.col("n_blocks")).cast("int"))
-        .select(
+        slots.select(
             "source_no",
             "pass",
-            "output_shard",
-            permuted(
-                F.col("draw") % F.col("n_blocks"),
-                F.col("n_blocks"),
-                F.xxhash64(F.lit(seed), F.col("source_no"), F.col("pass")),
-            ).alias("block"),
+            F.floor(F.col("id") / shard_blocks).alias("output_shard"),
+            permuted(F.col("draw"), F.col("n_blocks"), F.col("key")).alias("block"),
         )
         .groupBy("source_no", "block")
         .agg(F.collect_list(F.struct("pass", "output_shard")).alias("draws"))  # one for each pass at most
