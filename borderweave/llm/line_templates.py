@@ -1,49 +1,47 @@
 """Lines that follow a template many documents share, found by a fixed-depth parse tree.
 
 The tree is that of log parsing (He et al., 2017): lines part by their number of
-words, then by their leading words, where a word with a digit stands for any
-such word.  In each leaf the words that most lines have at a place are the
+words, then by their leading words, where all numbers are alike.  In each leaf the words that most lines have at a place are the
 template's constants; the other places are variable fields.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SPACE = r"[\x20\x09-\x0D]+"
-FIELD = "<*>"
+BLANKS = " \t\r\v\f"
+NUMBER, FIELD = "0", "<*>"
 BROADCAST_LEAVES = 500_000
 
 
-def _words(line):
-    return F.split(F.regexp_replace(line, rf"^{SPACE}|{SPACE}$", ""), SPACE)
-
-
-def _masked(words):
-    return F.transform(words, lambda w: F.when(w.rlike("[0-9]"), F.lit(FIELD)).otherwise(w))
+def _numbers_alike(line: Column) -> Column:
+    return F.regexp_replace(line, "[0-9]+", NUMBER)
 
 
 def template_lines(docs: DataFrame, depth: int = 3, min_docs: int = 10, min_constant: float = 0.7) -> DataFrame:
     """Lines of ``docs`` (``doc_id``, ``text``) that follow a template found in ``min_docs`` documents or more.
 
     A line follows its leaf's template if at least ``min_constant`` of its words
-    are the template's constants.  Returns ``doc_id``, ``line`` (from 0),
+    are the template's constants.  Words are parted by single spaces.  Returns ``doc_id``, ``line`` (from 0),
     ``template`` (variable fields as ``<*>``) and ``n_docs``.  Null and empty
     texts and lines without words have no template; rows of one doc_id, and all without one, count as
     one document.
     """
     lines = (
         docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "content"))
-        .filter(F.col("content").rlike(r"[^\x20\x09-\x0D]"))
-        .withColumn("n_words", F.size(_words("content")))
-        .withColumn("leaf", F.xxhash64("n_words", F.slice(_masked(F.slice(_words("content"), 1, depth)), 1, depth)))
+        .withColumn("content", F.btrim("content", F.lit(BLANKS)))
+        .filter("content != ''")
+        .withColumn("n_words", F.octet_length("content") - F.octet_length(F.replace("content", F.lit(" "), F.lit(""))) + 1)
+        .withColumn("leaf", F.xxhash64("n_words", _numbers_alike(F.substring_index("content", " ", depth))))
     )
     leaves = (
         lines.select("leaf", "doc_id").distinct().groupBy("leaf").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= min_docs)
     ).select("leaf").checkpoint()
     small = leaves.count() <= BROADCAST_LEAVES
-    shared = lines.join(F.broadcast(leaves) if small else leaves, "leaf").withColumn("words", _masked(_words("content")))
+    shared = lines.join(F.broadcast(leaves) if small else leaves, "leaf").withColumn(
+        "words", F.split(_numbers_alike(F.col("content")), " ")
+    )
 
     at_place = shared.select("leaf", F.posexplode("words").alias("place", "word")).groupBy("leaf", "place", "word").count()
     constants = (
@@ -69,7 +67,7 @@ def template_lines(docs: DataFrame, depth: int = 3, min_docs: int = 10, min_cons
     )
     recurring = following.distinct().select("leaf", "doc_id").distinct().groupBy("leaf").agg(F.count(F.lit(1)).alias("n_docs"))
     named = recurring.filter(F.col("n_docs") >= min_docs).join(constants, "leaf")
-    return following.join(named, "leaf").select("doc_id", "line", F.array_join("constants", " ").alias("template"), "n_docs")
+    return following.join(named, "leaf").select("doc_id", "line", F.regexp_replace(F.array_join("constants", " "), "[^ ]*0[^ ]*", FIELD).alias("template"), "n_docs")
 
 
 def without_lines(docs: DataFrame, dropped: DataFrame) -> DataFrame:
