@@ -60,7 +60,17 @@ class WordTokens:
         self.flat = np.zeros(0, np.uint32)
 
     def _learn(self, hashes: np.ndarray, texts: list[str]) -> None:
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        # A word of plain letters needs no splitting and goes to the tokenizer's model at once.
+        model = self.tokenizer.model
+        plain = [t.isascii() and t.isalpha() for t in texts]
+        rest = self.tokenizer.encode_batch_fast(
+            [t for t, p in zip(texts, plain, strict=True) if not p], add_special_tokens=False
+        )
+        others = iter(rest)
+        found = [
+            [token.id for token in model.tokenize(t.lower())] if p else next(others).ids
+            for t, p in zip(texts, plain, strict=True)
+        ]
         counts = np.array([len(i) for i in found], np.int64)
         begin = len(self.flat) + np.cumsum(counts) - counts
         self.flat = np.concatenate((self.flat, np.array([i for ids in found for i in ids], np.uint32)))
