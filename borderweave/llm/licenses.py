@@ -72,8 +72,8 @@ def _notice_words(text: str) -> np.ndarray:
     return find_words(data, np.array([0, len(data)]), NOT_ALPHANUMERIC, lower=True).hashes
 
 
-def find_notice(words: np.ndarray, notice: np.ndarray, min_coverage: float) -> tuple[float, int, int] | None:
-    """The best place of ``notice`` in a text: share of its words aligned, first word and last word there.
+def find_notice(words: np.ndarray, notice: np.ndarray, min_coverage: float) -> tuple[float, int, int, int] | None:
+    """The best place of ``notice`` in a text: share of its words aligned, first and last word there, words aligned.
 
     Only stretches of one and a half times the notice's length are aligned, from each word
     that the notice has and that enough others follow.
@@ -88,14 +88,14 @@ def find_notice(words: np.ndarray, notice: np.ndarray, min_coverage: float) -> t
         pairs = align(words[start : start + reach].tolist(), notice.tolist())
         coverage = len(pairs) / len(notice)
         if coverage >= min_coverage and (best is None or coverage > best[0]):
-            best = (coverage, start + pairs[0][0], start + pairs[-1][0])
+            best = (coverage, start + pairs[0][0], start + pairs[-1][0], len(pairs))
     return best
 
 
-def _longest_apart(found: dict[str, tuple[float, int, int]]) -> dict[str, tuple[float, int, int]]:
-    """Of notices whose places overlap, the one over most words."""
+def _longest_apart(found: dict[str, tuple[float, int, int, int]]) -> dict[str, tuple[float, int, int]]:
+    """Of notices whose places overlap, the one with most words aligned."""
     kept: dict[str, tuple[float, int, int]] = {}
-    for name, (coverage, first, last) in sorted(found.items(), key=lambda x: (x[1][1] - x[1][2], x[0])):
+    for name, (coverage, first, last, _) in sorted(found.items(), key=lambda x: (-x[1][3], x[0])):
         if all(last < other[1] or first > other[2] for other in kept.values()):
             kept[name] = (coverage, first, last)
     return kept
