@@ -59,14 +59,14 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     )
 
 
-def bfs_hops(edges: DataFrame, source, max_rounds: int = 100000) -> DataFrame:
+def bfs_hops(edges: DataFrame, source) -> DataFrame:
     """Fewest hops from ``source`` to every reachable node (columns node, hops)."""
     d = _both(edges).distinct().checkpoint(eager=True)
     spark = edges.sparkSession
     seen = spark.createDataFrame([(source, 0)], "node string, hops int").checkpoint(eager=True)
     frontier = seen
     k = 0
-    while k < max_rounds:
+    while True:
         k += 1
         nxt = (
             frontier.join(d, frontier.node == d.src)
