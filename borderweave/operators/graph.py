@@ -38,21 +38,19 @@ def _small_star(e: DataFrame) -> DataFrame:
     return moved.unionByName(own).filter(F.col("src") != F.col("dst")).distinct()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node (column ``node``) with the smallest node of its component.
 
     ``edges`` has ``src``, ``dst`` of the same type as ``node``.  Returns
     ``node, component``.
     """
     e = edges.select("src", "dst").filter(F.col("src") != F.col("dst")).distinct().checkpoint(eager=True)
-    for _ in range(max_rounds):
+    while True:
         nxt = _small_star(_large_star(e)).checkpoint(eager=True)
         changed = nxt.exceptAll(e).limit(1).count() + e.exceptAll(nxt).limit(1).count()
         e = nxt
         if changed == 0:
             break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     lab = _both(e).groupBy("src").agg(F.least(F.min("dst"), F.first("src")).alias("component"))
     return nodes.select("node").distinct().join(lab.withColumnRenamed("src", "node"), "node", "left").select(
         "node", F.coalesce("component", "node").alias("component")

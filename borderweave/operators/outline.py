@@ -1,11 +1,10 @@
 """Outline of the coverage union: void half-edges traced into rings.
 
 Every segment between a village and void is taken in its ring's direction, so
-the union lies on its left.  The successor of a half-edge is the void half-edge
-leaving its end node that turns most sharply clockwise from the way back, which
-keeps rings simple where two of them touch at a node.  Successors form a
-permutation, whose cycles (the rings) are connected components of the
-half-edge graph.
+the union lies on its left.  A half-edge is followed by the one that bounds the
+same void region at its end node.  Successors form a permutation, whose cycles
+are connected components of the half-edge graph.  A border that passes a node
+twice is then split there, by turning along the covered side instead.
 """
 
 from __future__ import annotations
@@ -26,22 +25,38 @@ def void_half_edges(directed: DataFrame, owners: DataFrame) -> DataFrame:
     return h.withColumn("hid", F.monotonically_increasing_id()).checkpoint(eager=True)
 
 
-def trace_rings(half: DataFrame) -> DataFrame:
-    """Assign ``ring_id`` to every void half-edge."""
+def _trace(half: DataFrame, key: list[str], clockwise: bool) -> DataFrame:
+    """Join half-edges (within ``key``) into cycles, turning to the first way out from the way back."""
     inc = half.select(
-        F.col("hid").alias("src"), F.col("x2").alias("nx"), F.col("y2").alias("ny"),
+        *key, F.col("hid").alias("src"), F.col("x2").alias("nx"), F.col("y2").alias("ny"),
         F.atan2(F.col("y1") - F.col("y2"), F.col("x1") - F.col("x2")).alias("back"),
     )
     out = half.select(
-        F.col("hid").alias("dst"), F.col("x1").alias("nx"), F.col("y1").alias("ny"),
+        *key, F.col("hid").alias("dst"), F.col("x1").alias("nx"), F.col("y1").alias("ny"),
         F.atan2(F.col("y2") - F.col("y1"), F.col("x2") - F.col("x1")).alias("ang"),
     )
     two_pi = 2 * math.pi
-    cw = F.pmod(F.col("back") - F.col("ang"), F.lit(two_pi))
-    cw = F.when(cw <= 0, F.lit(two_pi)).otherwise(cw)
-    succ = inc.join(out, ["nx", "ny"]).withColumn("cw", cw).groupBy("src").agg(F.min_by("dst", "cw").alias("dst"))
+    turn = F.pmod(F.col("back") - F.col("ang") if clockwise else F.col("ang") - F.col("back"), F.lit(two_pi))
+    turn = F.when(turn <= 0, F.lit(two_pi)).otherwise(turn)
+    succ = inc.join(out, [*key, "nx", "ny"]).withColumn("turn", turn).groupBy("src").agg(F.min_by("dst", "turn").alias("dst"))
     comp = connected_components(half.select(F.col("hid").alias("node")), succ)
-    return half.join(comp.withColumnRenamed("node", "hid"), "hid").withColumnRenamed("component", "ring_id")
+    return half.drop("ring_id").join(comp.select(F.col("node").alias("hid"), F.col("component").alias("ring_id")), "hid")
+
+
+def trace_void_borders(half: DataFrame) -> DataFrame:
+    """Assign ``ring_id`` to every void half-edge: one closed border for each void region it bounds.
+
+    Void regions that touch at a node stay apart; a border may pass a node twice.
+    """
+    return _trace(half, [], clockwise=False)
+
+
+def trace_rings(half: DataFrame) -> DataFrame:
+    """Assign ``ring_id`` to every void half-edge so that no ring passes a node twice."""
+    borders = trace_void_borders(half).checkpoint(eager=True)
+    pinched = borders.groupBy("ring_id", "x1", "y1").count().filter("count > 1").select("ring_id").distinct()
+    simple = borders.join(pinched, "ring_id", "left_anti")
+    return simple.unionByName(_trace(borders.join(pinched, "ring_id", "left_semi"), ["ring_id"], clockwise=True))
 
 
 def outline_rings(traced: DataFrame) -> DataFrame:

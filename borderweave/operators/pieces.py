@@ -33,8 +33,8 @@ def cut_rings(cuts: DataFrame, rings: DataFrame, key: list[str], merge_within: f
     """Cut closed rings at measures into pieces.
 
     ``cuts``: ``key + [m]``; ``rings``: ``key + [ring_len]``.  Cuts closer than
-    ``merge_within`` along the ring count as one (the first is kept).  The piece
-    across the ring start is one piece (to_m < from_m).  A ring without cuts is
+    ``merge_within`` along the ring, also across its start, count as one (the
+    first is kept).  The piece across the ring start is one piece (to_m < from_m).  A ring without cuts is
     one whole piece from 0 to its length and is not trimmed; cut pieces keep
     ``length_m - 2 * trim``.
     """
@@ -48,8 +48,9 @@ def cut_rings(cuts: DataFrame, rings: DataFrame, key: list[str], merge_within: f
     wk = Window.partitionBy(*key)
     c = (
         c.join(rings.select(*key, "ring_len"), key)
-        .withColumn("_next", F.lead("m").over(w))
         .withColumn("_first", F.min("m").over(wk))
+        .filter((F.col("m") == F.col("_first")) | (F.col("_first") + F.col("ring_len") - F.col("m") >= merge_within))
+        .withColumn("_next", F.lead("m").over(w))
         .select(
             *key,
             F.col("m").alias("from_m"),
