@@ -11,9 +11,10 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from borderweave.functions.geometry import lerp, project_fraction
 from borderweave.operators.chains import PAIR_CHAIN
 from borderweave.operators.matching import chain_vertices, piece_vertices
 from borderweave.operators.noding import _cells, node_segments, with_canonical
@@ -51,6 +52,51 @@ def insert_points(feet: DataFrame, vertices: DataFrame, line: list[str], point_i
     return g.select(*line, F.explode(F.expr(fold)).alias("o")).select(*line, "o.id.*", F.col("o.is_new"))
 
 
+def repaired_lines(vertices: DataFrame, feet: DataFrame, decisions: DataFrame, line: list[str], order: list[str]) -> DataFrame:
+    """The vertices of every line with the new ones among them: ``line``, seq (from 0), x, y and inserted.
+
+    ``vertices``: ``line``, x, y and ``order``, the columns that order them;
+    ``feet``: what :func:`insert_points` decided on, with the same columns.
+    """
+    keys = [c for c in decisions.columns if c != "is_new"]
+    new = feet.join(decisions.filter("is_new").select(*keys), keys, "left_semi")
+    points = vertices.select(*line, "x", "y", *order, F.lit(False).alias("inserted")).unionByName(
+        new.select(*line, F.col("foot_x").alias("x"), F.col("foot_y").alias("y"), *order, F.lit(True).alias("inserted"))
+    )
+    w = Window.partitionBy(*line).orderBy(*order, "inserted", "x", "y")
+    return points.select(*line, (F.row_number().over(w) - 1).alias("seq"), "x", "y", "inserted")
+
+
+def repaired_original_lines(nodes_on_original: DataFrame, piece_segs: DataFrame, decisions: DataFrame) -> DataFrame:
+    """Every matched piece with the new vertices in it, in ring direction from the piece's start."""
+    used = piece_segs.join(nodes_on_original.select(*PIECE).distinct(), PIECE, "left_semi")
+    wraps = lambda m: F.col(m) < F.col("from_m")  # a piece across the ring's start goes on at measure 0
+    vertices = piece_vertices(used).withColumn("wrapped", wraps("rm")).withColumnRenamed("rm", "at")
+    feet = nodes_on_original.withColumn("wrapped", wraps("foot_m")).withColumn("at", F.col("foot_m"))
+    return repaired_lines(vertices, feet, decisions, PIECE, ["wrapped", "at"])
+
+
+def repaired_midline_lines(nodes_on_midline: DataFrame, chain_segs: DataFrame, decisions: DataFrame) -> DataFrame:
+    """Every pair midline with the new vertices in it, from its canonical start."""
+    vertices = chain_vertices(chain_segs).withColumnRenamed("m", "at")
+    return repaired_lines(vertices, nodes_on_midline.withColumn("at", F.col("foot_m")), decisions, PAIR_CHAIN, ["at"])
+
+
+def repaired_rings(nodes_on_original: DataFrame, ring_segs: DataFrame, tol: float = 0.05) -> DataFrame:
+    """Every original ring with the feet on it inserted: boundary_id, ring (closed, to the millimetre) and n_inserted."""
+    ring = ["boundary_id"]
+    vertices = ring_segs.select(*ring, F.col("x1").alias("x"), F.col("y1").alias("y"), F.col("m0").alias("at"))
+    feet = nodes_on_original.withColumn("at", F.col("foot_m"))
+    decisions = insert_points(feet, vertices, ring, ["from_m", *PAIR_CHAIN, "vseq"], tol)
+    point = F.struct(F.round("x", 3).alias("x"), F.round("y", 3).alias("y"))
+    return (
+        repaired_lines(vertices, feet, decisions, ring, ["at"])
+        .groupBy(*ring)
+        .agg(F.array_sort(F.collect_list(F.struct("seq", point.alias("p")))).alias("_p"), F.sum(F.col("inserted").cast("long")).alias("n_inserted"))
+        .select(*ring, F.concat(F.col("_p.p"), F.array(F.col("_p")[0]["p"])).alias("ring"), "n_inserted")
+    )
+
+
 def _same(df: DataFrame) -> DataFrame:
     return df
 
@@ -93,7 +139,7 @@ def repaired_midline_edges(
         chains.select(*PAIR_CHAIN, "n_segments", "is_loop", "length_m")
         .withColumn("n_before", F.col("n_segments") + F.when(F.col("is_loop"), 0).otherwise(1))
     )
-    out = counts.join(before, PAIR_CHAIN).select(*PAIR_CHAIN, "n_before", "n_new", "n_reused", "length_m")
+    out = before.join(counts, PAIR_CHAIN, "left").fillna(0, ["n_new", "n_reused"]).select(*PAIR_CHAIN, "n_before", "n_new", "n_reused", "length_m")
     return out, dec
 
 
@@ -108,37 +154,35 @@ def face_noded_edges(face_segs: DataFrame, tol: float = 0.01, cell: float = 50.0
     )
 
 
-def repaired_face_edges(nodes_on_original: DataFrame, face_edges: DataFrame, tol: float = 0.05, search: float = 1.0, cell: float = 50.0) -> DataFrame:
+def repaired_face_edges(nodes_on_original: DataFrame, face_edges: DataFrame, tol: float = 0.05, cell: float = 50.0) -> DataFrame:
     """Insert the feet of midline vertices on the original boundary into the village's face topology.
 
-    Each foot goes to the nearest face edge of its village within ``search``
-    metres: it reuses an edge end within ``tol``, otherwise it splits the edge.
-    One row per face edge that received points: n_new and n_reused; feet with
-    no edge in reach form one row per village with NULL edge ends (isolated nodes).
+    The feet of a village are taken by x, then y.  A foot within ``tol`` of a
+    vertex of the faces, or of one inserted before, reuses it; any other is new
+    and splits the nearest edge within ``tol``.  One row per face edge that feet
+    lie on: n_new and n_reused; feet with no edge within ``tol`` form one row
+    per village with NULL edge ends (isolated nodes).
     """
-    feet = nodes_on_original.select("village", "foot_x", "foot_y").distinct()
+    feet = nodes_on_original.select("village", "foot_x", "foot_y", F.lit(0.0).alias("foot_m")).distinct()
+    edges = face_edges.select("village", *EDGE)
+    ends = F.explode(F.array(F.struct(F.col("ax").alias("x"), F.col("ay").alias("y")), F.struct(F.col("bx").alias("x"), F.col("by").alias("y"))))
+    vertices = edges.select("village", ends.alias("v")).select("village", "v.*").distinct()
+    decided = insert_points(feet, vertices, ["village"], ["foot_x", "foot_y"], tol)
     fc = feet.withColumn("cx", F.floor(F.col("foot_x") / cell)).withColumn("cy", F.floor(F.col("foot_y") / cell))
-    ec = _cells(_cells(face_edges.select("village", *EDGE), "ax", "bx", cell, search, "cx"), "ay", "by", cell, search, "cy")
-    dx = F.col("bx") - F.col("ax")
-    dy = F.col("by") - F.col("ay")
-    l2 = dx * dx + dy * dy
-    t = F.greatest(F.lit(0.0), F.least(F.lit(1.0), F.try_divide((F.col("foot_x") - F.col("ax")) * dx + (F.col("foot_y") - F.col("ay")) * dy, l2)))
-    j = (
+    ec = _cells(_cells(edges, "ax", "bx", cell, tol, "cx"), "ay", "by", cell, tol, "cy")
+    f = project_fraction(F.col("foot_x"), F.col("foot_y"), F.col("ax"), F.col("ay"), F.col("bx"), F.col("by"))
+    off = F.hypot(F.col("foot_x") - lerp(F.col("ax"), F.col("bx"), F.col("_f")), F.col("foot_y") - lerp(F.col("ay"), F.col("by"), F.col("_f")))
+    nearest = (
         fc.join(ec, ["village", "cx", "cy"])
-        .withColumn("_t", t)
-        .withColumn("_d", F.hypot(F.col("foot_x") - (F.col("ax") + F.col("_t") * dx), F.col("foot_y") - (F.col("ay") + F.col("_t") * dy)))
-        .withColumn("_end", F.least(F.hypot(F.col("foot_x") - F.col("ax"), F.col("foot_y") - F.col("ay")), F.hypot(F.col("foot_x") - F.col("bx"), F.col("foot_y") - F.col("by"))))
-        .filter(F.col("_d") <= search)
+        .withColumn("_f", f)
+        .withColumn("_d", off)
+        .filter(F.col("_d") <= tol)
+        .groupBy("village", "foot_x", "foot_y")
+        .agg(F.min_by(F.struct(*EDGE), F.struct("_d", *EDGE)).alias("e"))
     )
-    best = j.groupBy("village", "foot_x", "foot_y").agg(F.min_by(F.struct(*EDGE, "_end"), F.struct("_d", *EDGE)).alias("e"))
-    placed = best.select("village", "e.*").withColumn("is_new", F.col("_end") > tol)
-    hit = placed.groupBy("village", *EDGE).agg(
-        F.sum(F.col("is_new").cast("long")).alias("n_new"), F.sum((~F.col("is_new")).cast("long")).alias("n_reused")
-    )
-    isolated = (
-        feet.join(best.select("village", "foot_x", "foot_y"), ["village", "foot_x", "foot_y"], "left_anti")
-        .groupBy("village")
-        .agg(F.count(F.lit(1)).alias("n_new"))
-        .select("village", *[F.lit(None).cast("double").alias(c) for c in EDGE], "n_new", F.lit(0).cast("long").alias("n_reused"))
+    return (
+        decided.join(nearest, ["village", "foot_x", "foot_y"], "left")
+        .select("village", "e.*", "is_new")
+        .groupBy("village", *EDGE)
+        .agg(F.sum(F.col("is_new").cast("long")).alias("n_new"), F.sum((~F.col("is_new")).cast("long")).alias("n_reused"))
     )
-    return hit.unionByName(isolated)

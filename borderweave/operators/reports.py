@@ -173,7 +173,7 @@ def narrow_length_by_village(spans: DataFrame, clean_orig: DataFrame) -> DataFra
 
 
 def late_face_arrivals(clean_faces: DataFrame, cutoff: str = "2024-06-30 00:00:00") -> DataFrame:
-    late = clean_faces.filter(F.col("recorded_at") > F.to_timestamp(F.lit(cutoff)))
+    late = clean_faces.filter(F.col("recorded_at") > F.to_timestamp(F.lit(f"{cutoff}+00:00")))
     return late.groupBy("village").agg(
         F.count(F.lit(1)).alias("n_late"),
         F.sum(is_narrow("survey_no").cast("long")).alias("n_late_narrow"),

@@ -246,13 +246,51 @@ def repair_nodes_on_midline(spark, base_dir):
 
 
 def repaired_original_edges(spark, base_dir):
-    rows = model(spark, base_dir).repaired_original_edges
-    return _write_and_read(rows, f"{new_run_dir(spark, 'repaired_original_edges')}/repaired_original")
+    """Vertex counts of every repaired piece; the pieces themselves are written beside them."""
+    m = model(spark, base_dir)
+    run = new_run_dir(spark, "repaired_original_edges")
+    m.repaired_original_lines.write.parquet(f"{run}/repaired_original_lines")
+    return _write_and_read(m.repaired_original_edges, f"{run}/repaired_original")
 
 
 def repaired_midline_edges(spark, base_dir):
-    rows = model(spark, base_dir).repaired_midline_edges
-    return _write_and_read(rows, f"{new_run_dir(spark, 'repaired_midline_edges')}/repaired_midline")
+    """Vertex counts of every repaired midline; the midlines themselves are written beside them."""
+    m = model(spark, base_dir)
+    run = new_run_dir(spark, "repaired_midline_edges")
+    m.repaired_midline_lines.write.parquet(f"{run}/repaired_midline_lines")
+    return _write_and_read(m.repaired_midline_edges, f"{run}/repaired_midline")
+
+
+def repaired_original_rings(spark, base_dir):
+    """Every valid original ring with the midline nodes inserted, in the form of the input."""
+    from borderweave.operators.repair import repaired_rings
+
+    m = model(spark, base_dir)
+    names = m.clean_originals.filter("valid").select("boundary_id", "village", "part_no")
+    return names.join(repaired_rings(m.nodes_on_original, m.original_segments), "boundary_id").select(
+        "boundary_id", "village", "part_no", "ring", "n_inserted"
+    )
+
+
+def pair_label_changes(spark, base_dir, cutoff: str = "2024-06-30 00:00:00"):
+    """Stretches of midlines whose label differs between the faces recorded up to ``cutoff`` (UTC) and all faces."""
+    from borderweave.operators.intervals import merge_intervals
+
+    new = model(spark, base_dir)
+    new_labels = new.labelled_midlines.select(*PAIR_CHAIN, F.col("m_lo").alias("lo2"), F.col("m_hi").alias("hi2"), F.col("label").alias("new_label"))
+    early = new.inputs.faces.filter(F.col("recorded_at") <= F.to_timestamp(F.lit(f"{cutoff}+00:00")))
+    old_labels = new.with_faces(early).labelled_midlines.select(*PAIR_CHAIN, "m_lo", "m_hi", F.col("label").alias("old_label"))
+    changed = (
+        old_labels.join(new_labels, PAIR_CHAIN)
+        .filter(F.col("old_label") != F.col("new_label"))
+        .withColumn("lo", F.greatest("m_lo", "lo2"))
+        .withColumn("hi", F.least("m_hi", "hi2"))
+        .filter("lo < hi")
+    )
+    key = [*PAIR_CHAIN, "old_label", "new_label"]
+    return merge_intervals(changed.select(*key, "lo", "hi"), key).select(
+        *PAIR_CHAIN, F.col("lo").alias("m_lo"), F.col("hi").alias("m_hi"), "old_label", "new_label"
+    )
 
 
 def repaired_face_edges(spark, base_dir):
@@ -377,17 +415,15 @@ def graph_hops(spark, base_dir, source: str | None = None):
     return graph.bfs_hops(edges, source).select(F.col("node").alias("village"), F.col("hops").cast("int"))
 
 
-def _traced(m: Model) -> DataFrame:
-    return outline.trace_rings(outline.void_half_edges(m.directed, m.edge_owners))
-
-
 def dissolved_outline(spark, base_dir):
-    rings = outline.outline_rings(_traced(model(spark, base_dir)))
+    m = model(spark, base_dir)
+    rings = outline.outline_rings(outline.trace_rings(outline.void_half_edges(m.directed, m.edge_owners)))
     return rings.select("ring_id", "length_m", "area_sqm", "is_hole", "n_vertices")
 
 
 def coverage_gaps(spark, base_dir):
-    rings = outline.outline_rings(_traced(model(spark, base_dir)))
+    m = model(spark, base_dir)
+    rings = outline.outline_rings(outline.trace_void_borders(outline.void_half_edges(m.directed, m.edge_owners)))
     return rings.filter("is_hole").select(
         F.col("ring_id").alias("hole_id"), "area_sqm", F.col("length_m").alias("perimeter_m"), "n_villages"
     )
@@ -398,8 +434,8 @@ def _seg_side(segs: DataFrame, group: str, ring: str, key: str) -> DataFrame:
     return segs.select(F.col(group).alias(key), F.col(ring).alias("ring"), "seq", "x1", "y1", "x2", "y2")
 
 
-def coverage_overlaps(spark, base_dir, min_area: float = 1e-4):
-    """Pairs of coverage parts that share area (more than ``min_area`` m², a tolerance squared).
+def coverage_overlaps(spark, base_dir):
+    """Pairs of coverage parts that share area after noding, however little.
 
     Candidates are parts whose bounding boxes overlap; the area of each
     candidate's intersection comes from the noded boundary integral.  An empty
@@ -416,7 +452,7 @@ def coverage_overlaps(spark, base_dir, min_area: float = 1e-4):
     )
     names = m.clean_coverage.filter("valid").select("shape_id", "village")
     return (
-        area.filter(F.col("area") > min_area)
+        area.filter(F.col("area") > 0)
         .join(names.withColumnRenamed("shape_id", "ka").withColumnRenamed("village", "village_a"), "ka")
         .join(names.withColumnRenamed("shape_id", "kb").withColumnRenamed("village", "village_b"), "kb")
         .select(

@@ -13,9 +13,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from borderweave.operators import chains as ch
 from borderweave.operators.chains import PAIR_CHAIN
 from borderweave.operators.labels import labelled_midlines
+from borderweave.operators.pieces import PIECE
 from borderweave.plans.catalog import model, original_labels
 from borderweave.plans.model import Model
 from borderweave.session import new_run_dir
@@ -53,6 +53,9 @@ def run_primal(m: Model, run_dir: str) -> DataFrame:
     m.ring_pieces.join(m.listed, "village", "left_semi").drop("is_cut").write.parquet(f"{run_dir}/combined_split_boundaries")
     pm = m.pair_midlines.select(*PAIR_CHAIN, "length_m", "n_segments", "is_loop", "from_degree", "to_degree")
     pm.write.parquet(f"{run_dir}/pair_midlines")
+    m.piece_segments.join(m.listed, "village", "left_semi").write.parquet(f"{run_dir}/split_boundary_segments")
+    lines = m.chain_segments.withColumnRenamed("owner1", "village1").withColumnRenamed("owner2", "village2")
+    lines.join(pm.select(*PAIR_CHAIN), PAIR_CHAIN, "left_semi").write.parquet(f"{run_dir}/pair_midline_segments")
     write_adjacency_file(m.adjacent_pairs, f"{run_dir}/adjacency.json")
     spark = m.inputs.coverage.sparkSession
     pm = spark.read.parquet(f"{run_dir}/pair_midlines")
@@ -202,21 +205,52 @@ def labelling_restart(
 
 # ---- third job ------------------------------------------------------------------
 def run_repair(m: Model, run_dir: str, pair: tuple[str, str] | None = None) -> DataFrame:
-    """Mutual node insertion for every non-void pair (or one ``pair``); writes the repaired tables."""
+    """Mutual node insertion for every non-void pair (or one ``pair``).
+
+    Writes the repaired lines vertex by vertex, their counts and the repaired
+    face edges; returns what was inserted for each pair.
+    """
+    if pair is not None:
+        m = m.for_pair(*pair)
+    m.repaired_original_lines.write.parquet(f"{run_dir}/repaired_original_lines")
+    m.repaired_midline_lines.write.parquet(f"{run_dir}/repaired_midline_lines")
     m.repaired_original_edges.write.parquet(f"{run_dir}/repaired_original_edges")
     m.repaired_midline_edges.write.parquet(f"{run_dir}/repaired_midline_edges")
     m.repaired_face_edges.write.parquet(f"{run_dir}/repaired_face_edges")
-    out = m.repair_summary()
-    if pair is not None:
-        a, b = sorted(pair)
-        out = out.filter((F.col("village1") == a) & (F.col("village2") == b))
-    return out
+    return m.repair_summary()
 
 
 def repair_run(spark: SparkSession, base_dir: str) -> DataFrame:
     return run_repair(model(spark, base_dir), new_run_dir(spark, "repair"))
 
 
+def repair_pair(spark: SparkSession, base_dir: str, pair: tuple[str, str] | None = None) -> DataFrame:
+    """The repaired midlines and original pieces of one pair of villages, one row per vertex.
+
+    Without ``pair`` it takes the first adjacent pair by name whose villages
+    both have original boundaries.
+    """
+    m = model(spark, base_dir)
+    if pair is None:
+        known = m.clean_originals.filter("valid").select("village").distinct()
+        candidates = m.void_free(m.adjacent_pairs)
+        for side in ("village1", "village2"):
+            candidates = candidates.join(known.withColumnRenamed("village", side), side, "left_semi")
+        first = candidates.select("village1", "village2").orderBy("village1", "village2").first()
+        pair = tuple(first) if first else ("", "")
+    run_dir = new_run_dir(spark, "repair_pair")
+    run_repair(m.for_pair(*pair), run_dir)
+    midlines = spark.read.parquet(f"{run_dir}/repaired_midline_lines").withColumn("village", F.lit(None).cast("string"))
+    originals = spark.read.parquet(f"{run_dir}/repaired_original_lines")
+
+    def rows(df: DataFrame, line: str, key: list[str]) -> DataFrame:
+        whole = Window.partitionBy(*key).orderBy("seq").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        ends = [F.first(c).over(whole).alias(f"from_{c}") for c in "xy"] + [F.last(c).over(whole).alias(f"to_{c}") for c in "xy"]
+        return df.select(F.lit(line).alias("line"), "village", *ends, "seq", "x", "y", "inserted")
+
+    return rows(midlines, "midline", PAIR_CHAIN).unionByName(rows(originals, "original", PIECE))
+
+
 # ---- coverage merge ---------------------------------------------------------------
 def merge_coverage(target: DataFrame, batch: DataFrame) -> DataFrame:
     """Merge a batch into the coverage target by shape_id; the newest digitisation wins.
@@ -246,10 +280,6 @@ def coverage_upsert(spark: SparkSession, base_dir: str, n_batches: int = 3) -> D
     return target.select("shape_id", "village", "part_no", "digitized_at", F.size("ring").cast("int").alias("n_points"))
 
 
-def pair_chain_summary(pm: DataFrame) -> DataFrame:
-    return ch.pair_chain_rows(pm)
-
-
 # ---- streaming --------------------------------------------------------------------
 def _faces_glob(base_dir: str) -> str:
     return f"{base_dir.rstrip('/')}/survey_face[s].parquet"

@@ -281,6 +281,14 @@ class Model:
     def repaired_midline_edges(self) -> DataFrame:
         return self._repaired_midline[0]
 
+    @property
+    def repaired_original_lines(self) -> DataFrame:
+        return repair.repaired_original_lines(self.nodes_on_original, self.piece_segments, self._repaired_original[1])
+
+    @property
+    def repaired_midline_lines(self) -> DataFrame:
+        return repair.repaired_midline_lines(self.nodes_on_midline, self.pair_chain_segments, self._repaired_midline[1])
+
     @cached_property
     def face_segments(self) -> DataFrame:
         return self._mat(ring_segments(self.clean_faces, "face_id", ["village"], measure=False))
@@ -317,6 +325,24 @@ class Model:
             *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("nodes_to_original", "new_on_original", "nodes_to_midline", "new_on_midline")],
         )
 
+    # ---- one pair -------------------------------------------------------
+    COVERAGE_TABLES = (
+        "clean_coverage", "coverage_segments", "directed", "edges", "nodes", "triple_points", "triple_point_villages",
+        "adjacent_pairs", "_chains", "pair_midlines",
+    )
+
+    def for_pair(self, village1: str, village2: str) -> "Model":
+        """A model of one pair's midlines and of its two villages' originals and faces."""
+        pair = sorted((village1, village2))
+        own = F.col("village").isin(pair)
+        inputs = Inputs(self.inputs.coverage, self.inputs.originals.filter(own), self.inputs.faces.filter(own), self.inputs.village_list)
+        m = Model(inputs, tol=self.tol, cell=self.cell, face_cell=self.face_cell, materialize=self.materialize)
+        m.__dict__.update({k: self.__dict__[k] for k in self.COVERAGE_TABLES if k in self.__dict__})
+        this = (F.col("village1") == pair[0]) & (F.col("village2") == pair[1])
+        m.__dict__["adjacent_pairs"] = self.adjacent_pairs.filter(this)
+        m.__dict__["pair_midlines"] = self.pair_midlines.filter(this)
+        return m
+
     # ---- reuse with other faces -----------------------------------------
     FACE_TABLES = frozenset(
         {

@@ -58,3 +58,21 @@ def test_primal_run_consistent(spark, small):
     assert {(r.village1, r.village2) for r in p} == pairs
     assert all(r.n_triple_points >= 1 for r in p)
     assert F is not None
+
+
+def test_late_faces_change_labels_and_a_late_cutoff_shows_none(spark, small):
+    changed = catalog.pair_label_changes(spark, small).collect()
+    assert all(r.m_lo < r.m_hi and r.old_label != r.new_label for r in changed)
+    assert catalog.pair_label_changes(spark, small, "2100-01-01 00:00:00").count() == 0
+
+
+def test_repaired_pair_keeps_all_old_vertices(spark, small):
+    rows = jobs.repair_pair(spark, small).collect()
+    chains = catalog.pair_midlines(spark, small).collect()
+    ends = {(r.from_x, r.from_y, r.to_x, r.to_y) for r in rows if r.line == "midline"}
+    old = {(c.from_x, c.from_y, c.to_x, c.to_y): c.n_segments + 1 for c in chains}
+    assert ends and ends <= set(old)
+    for end in ends:
+        line = [r for r in rows if (r.from_x, r.from_y, r.to_x, r.to_y) == end]
+        assert sorted(r.seq for r in line) == list(range(len(line)))
+        assert sum(not r.inserted for r in line) == old[end]

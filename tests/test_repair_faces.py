@@ -15,7 +15,7 @@ def _seg_dist(px, py, ax, ay, bx, by):
     return math.hypot(px - (ax + t * dx), py - (ay + t * dy))
 
 
-def test_feet_go_to_nearest_edge_and_reuse_ends(spark):
+def test_feet_reuse_vertices_or_split_the_nearest_edge(spark):
     rnd = random.Random(11)
     edges, feet = [], []
     for v in ("p", "q"):
@@ -28,29 +28,23 @@ def test_feet_go_to_nearest_edge_and_reuse_ends(spark):
             _, ax, ay, bx, by = rnd.choice(own)
             f = rnd.choice([0.0, 1.0, rnd.random()])
             # made-up feet: on an edge end, near one, or anywhere along it, pushed off by up to 1.5 m
-            feet.append((v, ax + f * (bx - ax) + rnd.uniform(-1.5, 1.5) * rnd.random(), ay + f * (by - ay) + rnd.uniform(-0.02, 0.02)))
-    tol, search = 0.05, 1.0
-    want_edges, want_isolated = {}, {}
-    for v, fx, fy in set(feet):
-        cands = [
-            (_seg_dist(fx, fy, ax, ay, bx, by), (ax, ay, bx, by)) for ev, ax, ay, bx, by in edges if ev == v
-        ]
-        cands = [c for c in cands if c[0] <= search]
-        if not cands:
-            want_isolated[v] = want_isolated.get(v, 0) + 1
-            continue
-        _, e = min(cands)
-        end = min(math.hypot(fx - e[0], fy - e[1]), math.hypot(fx - e[2], fy - e[3]))
-        new, reused = want_edges.get((v, *e), (0, 0))
-        want_edges[(v, *e)] = (new + 1, reused) if end > tol else (new, reused + 1)
+            x = ax + f * (bx - ax) + rnd.choice([0.0, rnd.uniform(-1.5, 1.5)])
+            feet += [(v, x, ay + f * (by - ay) + rnd.uniform(-0.02, 0.02)) for _ in range(2)]
+    tol = 0.05
+    want = {}
+    for v in ("p", "q"):
+        own = [e[1:] for e in edges if e[0] == v]
+        vertices = [p for ax, ay, bx, by in own for p in ((ax, ay), (bx, by))]
+        for fx, fy in sorted({f[1:] for f in feet if f[0] == v}):
+            new = all(math.hypot(fx - x, fy - y) > tol for x, y in vertices)
+            if new:
+                vertices.append((fx, fy))
+            near = min((_seg_dist(fx, fy, *e), e) for e in own)
+            edge = near[1] if near[0] <= tol else (None,) * 4
+            n_new, n_reused = want.get((v, *edge), (0, 0))
+            want[(v, *edge)] = (n_new + new, n_reused + (not new))
     fe = spark.createDataFrame(edges, "village string, ax double, ay double, bx double, by double")
     nodes = spark.createDataFrame(feet, "village string, foot_x double, foot_y double")
-    got_edges, got_isolated = {}, {}
-    for r in repaired_face_edges(nodes, fe, tol=tol, search=search, cell=25.0).collect():
-        if r.ax is None:
-            got_isolated[r.village] = r.n_new
-        else:
-            got_edges[(r.village, r.ax, r.ay, r.bx, r.by)] = (r.n_new, r.n_reused)
-    assert got_edges == want_edges
-    assert got_isolated == want_isolated
-    assert sum(n + m for n, m in want_edges.values()) + sum(want_isolated.values()) == len(set(feet))
+    rows = repaired_face_edges(nodes, fe, tol=tol, cell=25.0).collect()
+    assert {(r.village, r.ax, r.ay, r.bx, r.by): (r.n_new, r.n_reused) for r in rows} == want
+    assert any(r.ax is None for r in rows) and any(r.n_reused for r in rows)
