@@ -70,7 +70,7 @@ def template_lines(docs: DataFrame, depth: int = 3, min_docs: int = 10, min_cons
     )
     recurring = following.distinct().select("leaf", "doc_id").distinct().groupBy("leaf").agg(F.count(F.lit(1)).alias("n_docs"))
     named = recurring.filter(F.col("n_docs") >= min_docs).join(constants, "leaf")
-    return following.join(named, "leaf").select("doc_id", "line", F.regexp_replace(F.array_join("constants", " "), "[^ ]*0[^ ]*", FIELD).alias("template"), "n_docs")
+    return following.join(F.broadcast(named) if small else named, "leaf").select("doc_id", "line", F.regexp_replace(F.array_join("constants", " "), "[^ ]*0[^ ]*", FIELD).alias("template"), "n_docs")
 
 
 def without_lines(docs: DataFrame, dropped: DataFrame) -> DataFrame:
