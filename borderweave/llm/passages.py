@@ -76,27 +76,23 @@ def repeated_passages(docs: DataFrame, min_words: int = 25, size: int = 5, perce
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for p in _paragraphs(batch.column(1), size, min_words):
+                sets = set_hashes(p["hashes"], p["first"])
+                # Equal sets have equal bands: the first of a run brings them for all.
+                once = np.zeros(len(sets), bool)
+                once[np.unique(sets, return_index=True)[1]] = True
+                found = _bands(p["hashes"], p["first"])[once].ravel().view(np.int64) if len(sets) else np.zeros(0, np.int64)
+                ends = np.concatenate(([0], np.cumsum(once) * BANDS)).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0).take(pa.array(p["row"])),
                         pa.array(p["number"].astype(np.int32)),
                         pa.array(p["n_words"]),
-                        pa.array(set_hashes(p["hashes"], p["first"])),
-                        pa.array(np.diff(p["first"])),
+                        pa.array(sets),
+                        pa.ListArray.from_arrays(pa.array(ends), pa.array(found)),
                     ],
-                    ["doc_id", "paragraph", "n_words", "set_id", "n_shingles"],
+                    ["doc_id", "paragraph", "n_words", "set_id", "bands"],
                 )
 
-    def bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for p in _paragraphs(batch.column(0), size, min_words):
-                if len(p["row"]):
-                    ids, once = np.unique(set_hashes(p["hashes"], p["first"]), return_index=True)
-                    found = _bands(p["hashes"], p["first"])[once]
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(found.ravel().view(np.int64)), pa.array(np.repeat(ids, BANDS))], ["band", "set_id"]
-                    )
-
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for p in _paragraphs(batch.column(0), size, min_words):
@@ -109,16 +105,15 @@ def repeated_passages(docs: DataFrame, min_words: int = 25, size: int = 5, perce
                 )
 
     doc_type = docs.schema["doc_id"].dataType.simpleString()
-    place = f"doc_id {doc_type}, paragraph int, n_words long, set_id long, n_shingles long"
+    place = f"doc_id {doc_type}, paragraph int, n_words long, set_id long, bands array<long>"
     rows = docs.select("doc_id", "text").mapInArrow(places, place).checkpoint()
-    text = docs.select("text")
-    banded = text.mapInArrow(bands, "band long, set_id long")
+    banded = rows.select(F.explode("bands").alias("band"), "set_id")
     blocks = banded.groupBy("band").agg(F.min("set_id").alias("block"), F.max("set_id").alias("last")).filter("block < last")
     members = banded.join(blocks.select("band", "block"), "band").select("block", "set_id").distinct().checkpoint()
     wanted = members.select("set_id").distinct().checkpoint()
     if wanted.count() <= BROADCAST_SETS:
         wanted = F.broadcast(wanted)
-    examples = text.mapInArrow(texts, "set_id long, n_shingles long, text string").join(wanted, "set_id")
+    examples = docs.select("text").mapInArrow(texts, "set_id long, n_shingles long, text string").join(wanted, "set_id")
     links = join_blocks(members, examples.dropDuplicates(["set_id"]).checkpoint(), size, percent).checkpoint()
 
     nodes = links.select(F.col("src").alias("node")).union(links.select("dst"))

@@ -14,7 +14,8 @@ the groups, in these steps:
 4. The sets of a block are stored in a prefix tree and looked up in it.  Sets that begin
    alike share the count of common n-grams, and a branch is left as soon as its
    remaining length can't bring the count up to the threshold.  Large blocks are
-   cut into chunks, and each pair of chunks is joined on its own.
+   cut into chunks, and each pair of chunks is joined on its own; small blocks
+   are joined together, many at a time.
 5. The links give the groups as connected components.
 """
 
@@ -35,6 +36,7 @@ from borderweave.session import work_dir
 SAMPLED = U64(int(0.3 * 2**64))
 FREQUENT_NGRAMS = 100_000
 CHUNK_NGRAMS, CHUNK_SETS = 1_000_000, 2_000
+BUNDLE_NGRAMS = 40_000
 BROADCAST_SETS = 500_000
 
 
@@ -278,14 +280,25 @@ def join_blocks(members: DataFrame, texts: DataFrame, size: int, percent: int) -
     ``texts`` has one ``text`` for each ``set_id``, and ``n_shingles``.
     """
     chunks = F.ceil(F.greatest(F.sum("n_shingles") / CHUNK_NGRAMS, F.count(F.lit(1)) / CHUNK_SETS)).cast("int")
-    sized = members.join(texts.select("set_id", "n_shingles"), "set_id").groupBy("block").agg(chunks.alias("n_chunks"))
+    sized = (
+        members.join(texts.select("set_id", "n_shingles"), "set_id")
+        .groupBy("block")
+        .agg(chunks.alias("n_chunks"), F.sum("n_shingles").alias("n"), F.log2(F.avg("n_shingles")).cast("int").alias("scale"))
+        .withColumn("scale", F.when(F.col("n_chunks") == 1, F.col("scale")).otherwise(-1))
+        .checkpoint()
+    )
+    # Blocks of one chunk, with sets of like size, share a tree; there are at most 64 scales.
+    scales = sized.groupBy("scale").agg(F.ceil(F.sum("n") / BUNDLE_NGRAMS).alias("n_bundles"))
+    bundle = F.when(F.col("scale") < 0, F.col("block")).otherwise(F.pmod(F.xxhash64("block"), "n_bundles"))
+    bundled = sized.join(F.broadcast(scales), "scale").select("block", "n_chunks", "scale", bundle.alias("bundle"))
     own = F.pmod(F.xxhash64("set_id"), F.col("n_chunks")).cast("int")
     cells = (
-        members.join(sized, "block")
+        members.join(bundled, "block")
         .withColumn("own", own)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_chunks") - 1)))
         .select(
-            "block",
+            "scale",
+            "bundle",
             "set_id",
             F.least("own", "other").alias("low"),
             F.greatest("own", "other").alias("high"),
@@ -294,7 +307,7 @@ def join_blocks(members: DataFrame, texts: DataFrame, size: int, percent: int) -
     )
     return (
         cells.join(texts.select("set_id", "text"), "set_id")
-        .groupBy("block", "low", "high")
+        .groupBy("scale", "bundle", "low", "high")
         .applyInArrow(_join_block(size, percent), "src long, dst long")
     )
 
