@@ -54,6 +54,12 @@ def clean_faces(faces: DataFrame) -> DataFrame:
     return with_clean_ring(f).withColumn("kind", face_kind("survey_no"))
 
 
+def face_records(faces: DataFrame) -> DataFrame:
+    """One row per face without its ring: village, survey number and time of recording, the latest winning."""
+    cols = ["recorded_at", "village", "survey_no"]
+    return faces.groupBy("face_id").agg(F.max(F.struct(*cols)).alias("_w")).select("face_id", "_w.*")
+
+
 def coverage_rows(clean: DataFrame) -> DataFrame:
     return clean.filter("valid").select(
         "shape_id", "village", "part_no", "n_vertices", "area_sqm", "perimeter_m", "digitized_at"

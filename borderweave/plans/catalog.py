@@ -43,7 +43,7 @@ def village_list_load(spark, base_dir):
 def coverage_ingest(spark, base_dir):
     m = model(spark, base_dir)
     run = new_run_dir(spark, "coverage_ingest")
-    clean = m.clean_coverage.checkpoint(eager=True)
+    clean = m.clean_coverage
     ingest.quarantine(clean, "shape_id").write.parquet(f"{run}/quarantine")
     return _write_and_read(ingest.coverage_rows(clean), f"{run}/coverage")
 
@@ -51,7 +51,7 @@ def coverage_ingest(spark, base_dir):
 def original_ingest(spark, base_dir):
     m = model(spark, base_dir)
     run = new_run_dir(spark, "original_ingest")
-    clean = m.clean_originals.checkpoint(eager=True)
+    clean = m.clean_originals
     ingest.quarantine(clean, "boundary_id").write.parquet(f"{run}/quarantine")
     return _write_and_read(ingest.original_rows(clean), f"{run}/originals")
 
@@ -59,7 +59,7 @@ def original_ingest(spark, base_dir):
 def faces_ingest(spark, base_dir):
     m = model(spark, base_dir)
     run = new_run_dir(spark, "faces_ingest")
-    clean = m.clean_faces.checkpoint(eager=True)
+    clean = m.clean_faces
     ingest.quarantine(clean, "face_id").write.parquet(f"{run}/quarantine")
     return _write_and_read(ingest.face_rows(clean), f"{run}/faces")
 
@@ -328,11 +328,11 @@ def missing_original_boundaries(spark, base_dir):
 
 
 def survey_no_anomalies(spark, base_dir):
-    return reports.survey_no_anomalies(model(spark, base_dir).clean_faces)
+    return reports.survey_no_anomalies(ingest.face_records(model(spark, base_dir).inputs.faces))
 
 
 def face_area_check(spark, base_dir, max_rel: float = 0.05):
-    return reports.face_area_check(model(spark, base_dir).clean_faces, max_rel)
+    return reports.face_area_check(ingest.clean_faces(model(spark, base_dir).inputs.faces), max_rel)
 
 
 def multipart_villages(spark, base_dir):
@@ -381,11 +381,11 @@ def narrow_length_by_village(spark, base_dir):
 
 
 def late_face_arrivals(spark, base_dir, cutoff: str = "2024-06-30 00:00:00"):
-    return reports.late_face_arrivals(model(spark, base_dir).clean_faces, cutoff)
+    return reports.late_face_arrivals(ingest.face_records(model(spark, base_dir).inputs.faces), cutoff)
 
 
 def approx_survey_numbers(spark, base_dir):
-    return reports.approx_survey_numbers(model(spark, base_dir).clean_faces)
+    return reports.approx_survey_numbers(ingest.face_records(model(spark, base_dir).inputs.faces))
 
 
 def approx_chain_length_quantiles(spark, base_dir):
@@ -412,6 +412,8 @@ def graph_hops(spark, base_dir, source: str | None = None):
     nodes, edges = _village_graph_edges(m)
     if source is None:
         source = nodes.agg(F.min("node")).first()[0]
+        if source is None:
+            return spark.createDataFrame([], "village string, hops int")
     return graph.bfs_hops(edges, source).select(F.col("node").alias("village"), F.col("hops").cast("int"))
 
 

@@ -2,6 +2,7 @@
 
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from borderweave.operators.graph import bfs_hops, connected_components
@@ -26,6 +27,11 @@ def test_adjacency_round_trip_and_quarantine(spark, tmp_path):
     got, bad = read_adjacency_file(spark, str(f))
     assert [(r.village1, r.village2) for r in got.collect()] == [("a", "b")]
     assert bad.count() == 2
+    f = tmp_path / "cut.json"
+    # invented file that ends in the middle of an element
+    f.write_text('[\n["a","b"]\n,["a","c', encoding="utf-8")
+    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+        read_adjacency_file(spark, str(f))[0].collect()
 
 
 def test_merge_is_idempotent_and_order_free(spark):
