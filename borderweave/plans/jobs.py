@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -92,35 +93,32 @@ def primal_run(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 # ---- second job ---------------------------------------------------------------
-def label_villages(m: Model, pairs: DataFrame, run_dir: str, batch_size: int = 2000, stop_after_batches: int | None = None) -> int:
+def label_villages(m: Model, pairs: DataFrame, run_dir: str, n_batches: int = 4, stop_after_batches: int | None = None) -> int:
     """Write the one-sided labelled boundary of every listed village not yet committed.
 
-    Villages are processed in batches; each batch's side spans are appended under
+    Villages are dealt by a hash of their name to ``n_batches`` batches, however
+    many there are; each batch's side spans are appended under
     ``side_spans/attempt=<id>`` and only then committed to the ledger
     ``finished`` (village, attempt).  A stop part-way leaves uncommitted attempt
-    folders that readers ignore; a restart redoes exactly the uncommitted villages.
-    Returns the number of batches written.
+    folders that readers ignore; a restart labels only the uncommitted villages,
+    from their originals and faces alone.  Returns the number of batches written.
     """
     spark = m.inputs.coverage.sparkSession
     attempt = uuid.uuid4().hex[:12]
     ledger = f"{run_dir}/finished"
-    try:
-        done = spark.read.parquet(ledger).select("village").distinct()
-    except Exception:  # no ledger yet: first run
-        done = spark.createDataFrame([], "village string")
-    todo = m.listed.join(done, "village", "left_anti").checkpoint(eager=True)
-    n_todo = todo.count()
-    if n_todo == 0:
+    restarted = _exists(spark, ledger)
+    todo = m.listed
+    if restarted:
+        todo = todo.join(spark.read.parquet(ledger).select("village"), "village", "left_anti")
+    todo = todo.withColumn("batch", F.pmod(F.xxhash64("village"), F.lit(n_batches))).checkpoint(eager=True)
+    # At most n_batches rows.
+    batches = sorted(r["batch"] for r in todo.select("batch").distinct().collect())[:stop_after_batches]
+    if not batches:
         return 0
-    # Hash batches of about batch_size villages: no global ordering, so no single task sees the whole list.
-    n_batches = -(-n_todo // batch_size)
-    todo = todo.withColumn("batch", F.pmod(F.xxhash64("village"), F.lit(n_batches)))
-    p = pairs.select("village1", "village2")
-    sides = m.side_spans.join(p, ["village1", "village2"], "left_semi")
-    written = 0
-    for b in range(n_batches):
-        if stop_after_batches is not None and written >= stop_after_batches:
-            break
+    if restarted:
+        m = m.for_villages(todo.select("village"))
+    sides = m.side_spans.join(pairs.select("village1", "village2"), ["village1", "village2"], "left_semi")
+    for b in batches:
         vs = todo.filter(F.col("batch") == b).select("village")
         (
             sides.join(vs, "village", "left_semi")
@@ -130,8 +128,18 @@ def label_villages(m: Model, pairs: DataFrame, run_dir: str, batch_size: int = 2
             .parquet(f"{run_dir}/side_spans")
         )
         vs.withColumn("attempt", F.lit(attempt)).withColumn("committed_at", F.current_timestamp()).write.mode("append").parquet(ledger)
-        written += 1
-    return written
+    return len(batches)
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    """Whether a table was written at ``path``; any other trouble with reading it is an error."""
+    try:
+        spark.read.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
+    return True
 
 
 def committed_side_spans(spark: SparkSession, run_dir: str) -> DataFrame:
@@ -166,10 +174,10 @@ def finish_labels(m: Model, pairs: DataFrame, run_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
-def run_labels(m: Model, adjacency_path: str, run_dir: str, stop_after_batches: int | None = None, batch_size: int = 2000) -> DataFrame | None:
+def run_labels(m: Model, adjacency_path: str, run_dir: str, stop_after_batches: int | None = None, n_batches: int = 4) -> DataFrame | None:
     spark = m.inputs.coverage.sparkSession
     pairs, _ = read_adjacency_file(spark, adjacency_path)
-    label_villages(m, pairs, run_dir, batch_size=batch_size, stop_after_batches=stop_after_batches)
+    label_villages(m, pairs, run_dir, n_batches=n_batches, stop_after_batches=stop_after_batches)
     if stop_after_batches is not None:
         return None
     return finish_labels(m, pairs, run_dir)
@@ -183,24 +191,16 @@ def label_run(spark: SparkSession, base_dir: str) -> DataFrame:
     return run_labels(m, f"{primal_dir}/adjacency.json", new_run_dir(spark, "labels"))
 
 
-def labelling_restart(
-    spark: SparkSession, base_dir: str, stop_after_batches: int = 1, batch_size: int | None = None, n_batches: int = 4
-) -> DataFrame:
-    """Labelling stopped after some village batches, restarted, then run once more: one clean result.
-
-    Without ``batch_size`` the listed villages are split into about ``n_batches``
-    batches, so the stop falls part-way whatever the size of the list.
-    """
+def labelling_restart(spark: SparkSession, base_dir: str, stop_after_batches: int = 1, n_batches: int = 4) -> DataFrame:
+    """Labelling stopped after some village batches, restarted, then run once more: one clean result."""
     m = model(spark, base_dir)
-    if batch_size is None:
-        batch_size = max(1, -(-m.listed.count() // n_batches))
     primal_dir = new_run_dir(spark, "primal")
     run_primal(m, primal_dir)
     adj = f"{primal_dir}/adjacency.json"
     run_dir = new_run_dir(spark, "labels")
-    run_labels(m, adj, run_dir, stop_after_batches=stop_after_batches, batch_size=batch_size)
-    run_labels(m, adj, run_dir, batch_size=batch_size)
-    return run_labels(m, adj, run_dir, batch_size=batch_size)
+    run_labels(m, adj, run_dir, stop_after_batches=stop_after_batches, n_batches=n_batches)
+    run_labels(m, adj, run_dir, n_batches=n_batches)
+    return run_labels(m, adj, run_dir, n_batches=n_batches)
 
 
 # ---- third job ------------------------------------------------------------------

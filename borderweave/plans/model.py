@@ -343,6 +343,15 @@ class Model:
         m.__dict__["pair_midlines"] = self.pair_midlines.filter(this)
         return m
 
+    def for_villages(self, villages: DataFrame) -> "Model":
+        """A model with the originals and faces of ``villages`` alone; the tables of the coverage stay whole."""
+        originals = self.inputs.originals.join(villages, "village", "left_semi")
+        faces = self.inputs.faces.join(villages, "village", "left_semi")
+        inputs = Inputs(self.inputs.coverage, originals, faces, self.inputs.village_list)
+        m = Model(inputs, tol=self.tol, cell=self.cell, face_cell=self.face_cell, materialize=self.materialize)
+        m.__dict__.update({k: self.__dict__[k] for k in self.COVERAGE_TABLES if k in self.__dict__})
+        return m
+
     # ---- reuse with other faces -----------------------------------------
     FACE_TABLES = frozenset(
         {

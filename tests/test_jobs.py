@@ -34,7 +34,7 @@ def test_label_run_has_labels(clean_run):
 
 
 def test_restart_equals_clean_run(spark, small, clean_run):
-    assert _rows(jobs.labelling_restart(spark, small, stop_after_batches=1, batch_size=3)) == clean_run
+    assert _rows(jobs.labelling_restart(spark, small, stop_after_batches=1)) == clean_run
 
 
 def test_restart_with_batches_by_count_equals_clean_run(spark, small, clean_run):
