@@ -284,10 +284,10 @@ def join_blocks(members: DataFrame, texts: DataFrame, size: int, percent: int) -
         members.join(texts.select("set_id", "n_shingles"), "set_id")
         .groupBy("block")
         .agg(chunks.alias("n_chunks"), F.sum("n_shingles").alias("n"), F.log2(F.avg("n_shingles")).cast("int").alias("scale"))
-        .withColumn("scale", F.when(F.col("n_chunks") == 1, F.col("scale")).otherwise(-1))
+        .withColumn("scale", F.when((F.col("n_chunks") == 1) & (F.col("n") <= BUNDLE_NGRAMS), F.col("scale")).otherwise(-1))
         .checkpoint()
     )
-    # Blocks of one chunk, with sets of like size, share a tree; there are at most 64 scales.
+    # Small blocks with sets of like size share a tree; there are at most 64 scales.
     scales = sized.groupBy("scale").agg(F.ceil(F.sum("n") / BUNDLE_NGRAMS).alias("n_bundles"))
     bundle = F.when(F.col("scale") < 0, F.col("block")).otherwise(F.pmod(F.xxhash64("block"), "n_bundles"))
     bundled = sized.join(F.broadcast(scales), "scale").select("block", "n_chunks", "scale", bundle.alias("bundle"))
