@@ -95,7 +95,7 @@ def token_file_contents(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def repeated_document_passages(spark: SparkSession, base_dir: str) -> DataFrame:
-    """List the paragraphs of 25 words or more that repeat in the documents, exactly or nearly."""
+    """List the passages of 25 words or more that repeat in the documents: paragraphs, exactly or nearly, and verbatim stretches."""
     return repeated_passages(read_table(spark, base_dir, "documents"))
 
 

@@ -195,6 +195,25 @@ def test_repeated_passages(spark):
     assert {(r["doc_id"], r["paragraph"], r["removed"]) for r in got} == {(1, 1, False), (2, 0, True), (None, 0, True)}
 
 
+def test_passages_inside_lines_and_over_line_breaks(spark):
+    rng = random.Random(8)
+    shared = [prose(rng, 50) for _ in range(2)]
+    wrapped = "\n".join(" ".join(shared[1].split()[i : i + 9]) for i in range(0, 50, 9))
+    rows = [
+        (1, f"{prose(rng, 90)} {shared[0]} {prose(rng, 70)}"),
+        (2, f"{prose(rng, 40)}\n{prose(rng, 80)} {shared[0]} {prose(rng, 90)}"),
+        (3, f"{prose(rng, 30)}\n{wrapped}\n{prose(rng, 5)}"),
+        (4, f"{prose(rng, 60)} {shared[1]}"),
+        (5, "again " * 60),
+    ]
+    got = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r["doc_id"], r["first_doc_id"], r["removed"]) for r in got} == {(1, 1, False), (2, 1, True), (3, 3, False), (4, 3, True)}
+    begin = {1: 90, 2: 120, 3: 30, 4: 60}
+    for r in got:
+        assert begin[r["doc_id"]] <= r["first_word"] <= begin[r["doc_id"]] + 7
+        assert begin[r["doc_id"]] + 43 <= r["first_word"] + r["n_words"] <= begin[r["doc_id"]] + 50
+
+
 def test_template_lines(spark):
     rows = [(i, f"own line {chr(97 + i) * 3} {i}\nPage 1{i} of the big report") for i in range(12)] + [(20, None), (21, "")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
