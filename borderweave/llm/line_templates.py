@@ -1,8 +1,11 @@
 """Lines that follow a template many documents share, found by a fixed-depth parse tree.
 
 The tree is that of log parsing (He et al., 2017): lines part by their number of
-words, then by their leading words, where all numbers are alike.  In each leaf the words that most lines have at a place are the
-template's constants; the other places are variable fields.
+words, then by their leading words, where all numbers are alike; a second tree goes by
+the last words, for lines that begin with a name.  A leaf can hold several
+templates: as long as lines of enough documents disagree at a place, they part by the frequent words
+there.  The words that most documents of a group have at a place are its template's
+constants; the other places are variable fields.
 """
 
 from __future__ import annotations
@@ -21,39 +24,115 @@ def _numbers_alike(line: Column) -> Column:
     return F.regexp_replace(line, "[0-9]+", NUMBER)
 
 
+def _document_counts(rows: DataFrame) -> DataFrame:
+    """Number of documents that have a word at a place, for each group of lines; closed places are left out."""
+    return (
+        rows.select("group", "doc", "closed", F.posexplode("words").alias("place", "word"))
+        .filter(~F.array_contains("closed", F.col("place")))
+        .select("group", "place", "word", "doc")
+        .distinct()
+        .groupBy("group", "place", "word")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+
+
+def _part_groups(rows: DataFrame, min_docs: int, small: bool) -> DataFrame:
+    """Part groups of lines until no place is left where ``min_docs`` documents or more differ from the rest.
+
+    Lines whose word at the place is rare form a group of their own, or stay with the
+    most frequent word's if they are in too few documents for one.
+    """
+
+    def hint(df: DataFrame) -> DataFrame:
+        return F.broadcast(df) if small else df
+
+    done = None
+    while True:
+        frequent = F.col("n") >= min_docs
+        places = (
+            _document_counts(rows)
+            .groupBy("group", "place")
+            .agg(
+                F.collect_list(F.when(frequent, F.col("word"))).alias("known"),
+                F.sum(F.when(frequent, F.col("n")).otherwise(0)).alias("covered"),
+                F.sum(F.when(frequent, 0).otherwise(F.col("n"))).alias("rare"),
+                F.max(F.struct("n", "word")).alias("top"),
+            )
+            .filter((F.size("known") > 0) & (F.size("known") + (F.col("rare") >= min_docs).cast("int") > 1))
+        )
+        # Fields with many frequent values come last.
+        order = F.struct(-F.size("known"), "covered", -F.col("place"))
+        chosen = places.groupBy("group").agg(F.max_by(F.struct("place", "known", "top.word"), order).alias("cut")).checkpoint()
+        if chosen.isEmpty():
+            return rows if done is None else done.unionByName(rows)
+        own = F.get("words", F.col("cut.place"))
+        parted = (
+            rows.join(hint(chosen), "group", "left")
+            .withColumn("word", F.when(F.array_contains("cut.known", own), own))
+            .withColumn("top", F.col("cut.word"))
+            .withColumn("place", F.col("cut.place"))
+            .drop("cut")
+            .checkpoint()
+        )
+        settled = parted.filter("place is null").select(*rows.columns)
+        done = settled if done is None else done.unionByName(settled)
+        parted = parted.filter("place is not null")
+        others = parted.filter("word is null").select("group", "doc").distinct().groupBy("group").agg(F.count(F.lit(1)).alias("n_others"))
+        word = F.when(F.col("n_others") < min_docs, F.coalesce("word", "top")).otherwise(F.col("word"))
+        rows = (
+            parted.join(hint(others), "group", "left")
+            .withColumn("group", F.xxhash64("group", "place", word, word.isNull()))
+            .withColumn("closed", F.array_append("closed", F.col("place")))
+            .select(*rows.columns)
+            .checkpoint()
+        )
+
+
 def template_lines(docs: DataFrame, depth: int = 3, min_docs: int = 10, min_constant: float = 0.7) -> DataFrame:
     """Lines of ``docs`` (``doc_id``, ``text``) that follow a template found in ``min_docs`` documents or more.
 
-    A line follows its leaf's template if at least ``min_constant`` of its words
+    A line follows its group's template if at least ``min_constant`` of its words
     are the template's constants.  Words are parted by single spaces.  Returns ``doc_id``, ``line`` (from 0),
-    ``template`` (variable fields as ``<*>``) and ``n_docs``.  Null and empty
+    ``template`` (variable fields as ``<*>``) and ``n_docs``; of two templates, a line has that of more documents.
+    Null and empty
     texts and lines without words have no template; rows of one doc_id, and all without one, count as
     one document.
     """
     work_dir(docs.sparkSession)
+    leading = F.xxhash64("n_words", _numbers_alike(F.substring_index("content", " ", depth)))
+    last = F.xxhash64("n_words", _numbers_alike(F.substring_index("content", " ", -depth)), F.lit("last"))
     lines = (
-        docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "content"))
+        docs.select("doc_id", F.monotonically_increasing_id().alias("text_no"), "text")
+        .select("doc_id", "text_no", F.posexplode(F.split("text", "\n")).alias("line", "content"))
         .withColumn("content", F.btrim("content", F.lit(BLANKS)))
         .filter("content != ''")
         .withColumn("n_words", F.octet_length("content") - F.octet_length(F.replace("content", F.lit(" "), F.lit(""))) + 1)
-        .withColumn("leaf", F.xxhash64("n_words", _numbers_alike(F.substring_index("content", " ", depth))))
+        .withColumn("doc", F.xxhash64("doc_id"))
+        .withColumn("group", F.explode(F.when(F.col("n_words") > depth, F.array(leading, last)).otherwise(F.array(leading))))
     )
     leaves = (
-        lines.select("leaf", "doc_id").distinct().groupBy("leaf").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= min_docs)
-    ).select("leaf").checkpoint()
+        lines.select("group", "doc").distinct().groupBy("group").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= min_docs)
+    ).select("group").checkpoint()
     small = leaves.count() <= BROADCAST_LEAVES
-    shared = lines.join(F.broadcast(leaves) if small else leaves, "leaf").withColumn(
-        "words", F.split(_numbers_alike(F.col("content")), " ")
+    shared = (
+        lines.join(F.broadcast(leaves) if small else leaves, "group")
+        .withColumn("words", F.split(_numbers_alike(F.col("content")), " "))
+        .withColumn("closed", F.array().cast("array<int>"))
+        .drop("content")
+        .checkpoint()
     )
+    grouped = _part_groups(shared, min_docs, small).withColumn("closed", F.array().cast("array<int>")).checkpoint()
 
-    at_place = shared.select("leaf", F.posexplode("words").alias("place", "word")).groupBy("leaf", "place", "word").count()
+    sizes = grouped.select("group", "doc").distinct().groupBy("group").agg(F.count(F.lit(1)).alias("all"))
     constants = (
-        at_place.groupBy("leaf", "place")
-        .agg(F.max(F.struct("count", "word")).alias("top"), F.sum("count").alias("all"))
-        .groupBy("leaf")
+        _document_counts(grouped)
+        .groupBy("group", "place")
+        .agg(F.max(F.struct("n", "word")).alias("top"))
+        .join(sizes, "group")
+        .groupBy("group")
         .agg(
             F.transform(
-                F.array_sort(F.collect_list(F.struct("place", F.when(2 * F.col("top.count") > F.col("all"), F.col("top.word")).alias("word")))),
+                F.array_sort(F.collect_list(F.struct("place", F.when(2 * F.col("top.n") > F.col("all"), F.col("top.word")).alias("word")))),
                 lambda p: F.coalesce(p["word"], F.lit(FIELD)),
             ).alias("constants")
         )
@@ -63,14 +142,20 @@ def template_lines(docs: DataFrame, depth: int = 3, min_docs: int = 10, min_cons
         F.zip_with("words", "constants", lambda a, b: (a == b).cast("int")), F.lit(0), lambda n, x: n + x
     )
     following = (
-        shared.join(F.broadcast(constants) if small else constants, "leaf")
+        grouped.join(F.broadcast(constants) if small else constants, "group")
         .filter(same >= min_constant * F.col("n_words"))
-        .select("doc_id", "line", "leaf")
+        .select("doc_id", "doc", "text_no", "line", "group")
         .checkpoint()
     )
-    recurring = following.distinct().select("leaf", "doc_id").distinct().groupBy("leaf").agg(F.count(F.lit(1)).alias("n_docs"))
-    named = recurring.filter(F.col("n_docs") >= min_docs).join(constants, "leaf")
-    return following.join(F.broadcast(named) if small else named, "leaf").select("doc_id", "line", F.regexp_replace(F.array_join("constants", " "), "[^ ]*0[^ ]*", FIELD).alias("template"), "n_docs")
+    recurring = following.select("group", "doc").distinct().groupBy("group").agg(F.count(F.lit(1)).alias("n_docs"))
+    template = F.regexp_replace(F.array_join("constants", " "), "[^ ]*0[^ ]*", FIELD).alias("template")
+    named = recurring.filter(F.col("n_docs") >= min_docs).join(constants, "group").select("group", "n_docs", template)
+    return (
+        following.join(F.broadcast(named) if small else named, "group")
+        .groupBy("text_no", "line")
+        .agg(F.first("doc_id").alias("doc_id"), F.max(F.struct("n_docs", "template")).alias("best"))
+        .select("doc_id", "line", "best.template", "best.n_docs")
+    )
 
 
 def without_lines(docs: DataFrame, dropped: DataFrame) -> DataFrame:

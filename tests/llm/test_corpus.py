@@ -224,6 +224,20 @@ def test_template_lines(spark):
     assert left == "own line eee 4"
 
 
+def test_template_lines_that_begin_alike(spark):
+    rng = random.Random(9)
+    rows = [(i, "Click here to read more\nClick here to subscribe now") for i in range(12)]
+    rows += [(100 + i, f"Click here to {prose(rng, 2)}") for i in range(60)]
+    rows += [(200 + i, f"{prose(rng, 1)} wrote this on a Monday") for i in range(12)]
+    found = template_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r["template"], r["n_docs"]) for r in found} == {
+        ("Click here to read more", 12),
+        ("Click here to subscribe now", 12),
+        ("<*> wrote this on a Monday", 12),
+    }
+    assert len(found) == 36
+
+
 def test_licenses(spark):
     assert align([1, 2, 3, 4], [9, 2, 4]) == [(1, 1), (3, 2)]
     rows = [(1, "Text.\nReleased under the MIT License."), (2, "Licensed under CC BY-NC 4.0."), (3, "the license"), (4, None)]
