@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from borderweave.llm.decontamination import find_benchmark, is_contaminated
-from borderweave.llm.licenses import align, scan_licenses
+from borderweave.llm.licenses import NOTICES, TEXT_MARKS, align, scan_licenses
 from borderweave.llm.line_templates import template_lines, without_lines
 from borderweave.llm.mixing import draw_mix, mixed_documents, permuted, word_count
 from borderweave.llm.passages import repeated_passages
@@ -245,6 +245,19 @@ def test_licenses(spark):
     assert {r["doc_id"]: [x["license"] for x in r["licenses"]] for r in found} == {1: ["MIT"], 2: ["CC-BY-NC-4.0"], 3: [], 4: []}
 
 
+def test_license_versions_are_told_apart(spark):
+    header = (
+        "This {0} is free software; you can redistribute it and/or modify it under the terms of the GNU {1}General Public "
+        "License as published by the Free Software Foundation; either version {2} of the License, or (at your option) any later version."
+    )
+    want = {header.format("program", "", v): f"GPL-{v}.0" for v in "23"}
+    want[header.format("library", "Lesser ", "2.1")] = "LGPL-2.1"
+    want |= {f"Some code.\n{text}\nMore code.": name for name, text, *_ in NOTICES[: len(TEXT_MARKS)]}
+    docs = spark.createDataFrame(list(enumerate(want)), "doc_id long, text string")
+    found = {r["doc_id"]: [x["license"] for x in r["licenses"]] for r in scan_licenses(docs).collect()}
+    assert found == {i: [name] for i, name in enumerate(want.values())}
+
+
 def test_pipeline_keeps_clean_documents(spark, data_dir):
     base = os.path.join(data_dir, "sf0.001")
     result = corpus_pipeline.run(spark, base)
