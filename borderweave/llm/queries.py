@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,10 +14,12 @@ from borderweave.llm.line_templates import template_lines
 from borderweave.llm.mixing import draw_mix, word_count
 from borderweave.llm.passages import repeated_passages
 from borderweave.llm.quality import rate_documents, train_line_model
+from borderweave.llm.sequence_packing import pack_documents
 from borderweave.llm.sharding import assign_shards
 from borderweave.llm.similarity_join import similar_documents
 from borderweave.llm.token_files import read_token_file, write_token_file
 from borderweave.llm.toxicity import score_documents, train_classifier
+from borderweave.llm.vector_codes import encode_vectors, train_codebooks, with_group_error
 from borderweave.session import new_run_dir
 
 #: Weights of the sources in turn, by name.
@@ -107,3 +110,23 @@ def document_template_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, base_dir: str) -> DataFrame:
     """Name the licenses whose notices each document holds."""
     return scan_licenses(read_table(spark, base_dir, "documents").select("doc_id", "text"), keep_text=False)
+
+
+def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pack all documents into sequences of 1,024 tokens and say where each piece of a document went.
+
+    The tokenizer is ``byte_bpe_50k.json`` in the folder that TOKENIZER_DIR names; id 0 ends a document.
+    """
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return pack_documents(read_table(spark, base_dir, "documents"), tokenizer, end_id=0).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
+
+
+def vector_codes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Code all embeddings by four codebooks of 256 entries, with the error of each and of its label's rows together."""
+    rows = read_table(spark, base_dir, "embeddings")
+    books = train_codebooks(rows)
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    coded = with_group_error(encode_vectors(rows, books))
+    return coded.select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))

@@ -20,7 +20,6 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,118 +28,25 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from borderweave.llm.columns import add_text_columns
-from borderweave.llm.words import U64, WHITE_SPACE, find_words, text_chunks
+from borderweave.llm.token_ids import WordIds, encode_texts, shared_ids
+from borderweave.llm.words import U64
 from borderweave.session import new_run_dir
 
 BITS = 20
 LOWEST = U64(1 << 31)
 BLOCK_IDS, MAX_LANES, LANE_IDS = 1 << 19, 2048, 256
-CACHED_WORDS = 3_000_000
-ENDING = np.isin(np.arange(256), list(b".,;:!?"))
-LETTER = np.array([chr(b).isalpha() and b < 128 for b in range(256)])
-
-
-class WordTokens:
-    """Token ids of texts, with each distinct word encoded once.
-
-    Only for tokenizers that ignore case and white space and never join what
-    white space, or a letter and closing punctuation, parts.
-    """
-
-    def __init__(self, tokenizer_path: str) -> None:
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(tokenizer_path)
-        self.tokenizer.encode_special_tokens = True
-        self.forget()
-
-    def forget(self) -> None:
-        self.words = np.zeros(0, U64)
-        self.places = np.zeros((0, 2), np.int64)
-        self.flat = np.zeros(0, np.uint32)
-
-    def _learn(self, hashes: np.ndarray, texts: list[str]) -> None:
-        # A word of plain letters needs no splitting and goes to the tokenizer's model at once.
-        model = self.tokenizer.model
-        plain = [t.isascii() and t.isalpha() for t in texts]
-        rest = self.tokenizer.encode_batch_fast(
-            [t for t, p in zip(texts, plain, strict=True) if not p], add_special_tokens=False
-        )
-        others = iter(rest)
-        found = [
-            [token.id for token in model.tokenize(t.lower())] if p else next(others).ids
-            for t, p in zip(texts, plain, strict=True)
-        ]
-        counts = np.array([len(i) for i in found], np.int64)
-        begin = len(self.flat) + np.cumsum(counts) - counts
-        self.flat = np.concatenate((self.flat, np.array([i for ids in found for i in ids], np.uint32)))
-        words = np.concatenate((self.words, hashes))
-        order = np.argsort(words, kind="stable")
-        self.words = words[order]
-        self.places = np.concatenate((self.places, np.column_stack((begin, counts))))[order]
-
-    def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of the texts that lie end to end in ``data``, and each text's first one."""
-        # Closing punctuation after a letter is a word of its own.
-        ends_word = np.append(WHITE_SPACE[data], True)
-        ends_word[offsets] = True
-        closing = ENDING[data]
-        if closing.any():
-            other = np.flatnonzero(~closing)
-            place = np.searchsorted(other, np.arange(len(data)))
-            following = np.append(other, len(data))[place]
-            starts_text = np.zeros(len(data) + 1, bool)
-            starts_text[offsets] = True
-            next_text = offsets[np.minimum(np.searchsorted(offsets, np.arange(len(data)), "right"), len(offsets) - 1)]
-            last = closing & ends_word[np.minimum(following, next_text)]
-            first = last.copy()
-            first[1:] &= LETTER[data[:-1]] & ~starts_text[1:-1]
-            first[0] = False
-            cuts = np.flatnonzero(first)
-        else:
-            cuts = np.zeros(0, np.int64)
-        pieces = find_words(data, np.union1d(offsets, cuts), lower=True)
-        if len(self.words) > CACHED_WORDS:
-            self.forget()
-        unique, example, which = np.unique(pieces.hashes, return_index=True, return_inverse=True)
-        at = np.searchsorted(self.words, unique)
-        new = np.ones(len(unique), bool)
-        inside = at < len(self.words)
-        new[inside] = self.words[at[inside]] != unique[inside]
-        if new.any():
-            raw = data.tobytes()
-            rows = example[new]
-            self._learn(
-                unique[new],
-                [raw[a:b].decode() for a, b in zip(pieces.starts[rows].tolist(), pieces.ends[rows].tolist(), strict=True)],
-            )
-            at = np.searchsorted(self.words, unique)
-        begin, counts = (self.places[at][which].T if len(which) else np.zeros((2, 0), np.int64))
-        total = np.concatenate(([0], np.cumsum(counts)))
-        ids = self.flat[np.arange(total[-1]) + np.repeat(begin - total[:-1], counts)]
-        return ids, total[np.searchsorted(pieces.starts, offsets)]
-
-
-@cache
-def known_words(tokenizer_path: str) -> WordTokens:
-    """The words that this process has met; tasks that share a worker share them."""
-    return WordTokens(tokenizer_path)
 
 
 def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
     """Replace ``text`` by ``n_tokens`` and ``ids``: the ids and ``end_id``, packed by :func:`_pack`."""
 
     def start():
-        words = known_words(tokenizer_path)
+        words = shared_ids(WordIds, tokenizer_path)
 
         def compute(texts: pa.Array) -> list[pa.Array]:
-            counts, packed = [], []
-            for _, _, data, offsets in text_chunks(texts):
-                ids, first = words.encode(data, offsets)
-                for a, b in zip(first[:-1].tolist(), first[1:].tolist(), strict=True):
-                    counts.append(b - a + 1)
-                    packed.append(_pack(np.append(ids[a:b], np.uint32(end_id))))
-            return [pa.array(counts, pa.int64()), pa.array(packed, pa.binary())]
+            ids, first = encode_texts(words, texts, end_id)
+            packed = [_pack(ids[a:b]) for a, b in zip(first[:-1].tolist(), first[1:].tolist(), strict=True)]
+            return [pa.array(np.diff(first)), pa.array(packed, pa.binary())]
 
         return compute
 
@@ -148,13 +54,18 @@ def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
 
 
 def _pack(ids: np.ndarray) -> bytes:
-    planes = ids.astype("<u4").view(np.uint8).reshape(-1, 4).T
-    return pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
+    """The ids' low bytes, then their next ones, and so on as far as they have any, compressed."""
+    width = max(1, (int(ids.max(initial=0)).bit_length() + 7) // 8)
+    planes = np.ascontiguousarray(ids.astype("<u4").view(np.uint8).reshape(-1, 4)[:, :width].T)
+    return bytes([width]) + pa.compress(planes, codec="zstd", asbytes=True)
 
 
 def _unpack(packed: bytes, n: int) -> np.ndarray:
-    planes = np.frombuffer(pa.decompress(packed, decompressed_size=4 * n, codec="zstd", asbytes=True), np.uint8)
-    return np.ascontiguousarray(planes.reshape(4, n).T).view("<u4").ravel()
+    width = packed[0]
+    planes = pa.decompress(memoryview(packed)[1:], decompressed_size=width * n, codec="zstd")
+    ids = np.zeros((n, 4), np.uint8)
+    ids[:, :width] = np.frombuffer(planes, np.uint8).reshape(width, n).T
+    return ids.view("<u4").ravel()
 
 
 def scaled_frequencies(counts: np.ndarray) -> np.ndarray:

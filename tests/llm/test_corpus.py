@@ -174,12 +174,11 @@ def test_token_file_holds_the_tokenizer_s_ids(spark, texts):
     from tokenizers import Tokenizer
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    texts = [*texts, "It's a TEST, isn't it?! (a.b) x9. é. 'Tis.", "<|endoftext|> end."]
+    texts = [*texts, "It's a TEST, isn't it?! (a.b) x9. é. 'Tis.", "<|endoftext|> end.", "a <|startoftext|> b", "<|ENDOFTEXT|>"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
     folder = new_run_dir(spark, "token-test")
     write_token_file(docs, folder, path, end_id=1)
     tokenizer, start = Tokenizer.from_file(path), 0
-    tokenizer.encode_special_tokens = True
     for row in sorted(read_token_file(spark, folder).collect(), key=lambda r: r["doc_id"]):
         ids = np.array([*tokenizer.encode(texts[row["doc_id"]] or "", add_special_tokens=False).ids, 1], "<u4")
         assert row["start"] == start and row["ids"] == ids.tobytes() and row["ids_crc32"] == zlib.crc32(ids.tobytes())
