@@ -9,6 +9,7 @@ the tokenizer whole.  Pieces are taken as equal when their 64-bit hashes are.
 from __future__ import annotations
 
 from functools import cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -16,16 +17,51 @@ import pyarrow as pa
 
 from borderweave.llm.words import U64, WHITE_SPACE, find_words, span_hashes, text_chunks
 
-CACHED_PIECES = 3_000_000
+#: Size of the table of known pieces, a power of two; half of it can be filled.
+SLOTS = 1 << 22
 CLOSING = np.isin(np.arange(256), list(b".,;:!?"))
 LETTER = np.array([chr(b).isalpha() and b < 128 for b in range(256)])
 #: Last bytes of white space beyond ASCII, as in U+00A0 and U+2003; such characters may join a run of blanks.
 MAYBE_SPACE = np.isin(np.arange(256), [0x80 + i for i in (*range(11), 0x1F, 0x20, 0x28, 0x29, 0x2F)])
 #: A text is cut between two bytes if the second one's AFTER and the first one's BEFORE have a bit in common.
+CLOSES = CLOSING.astype(np.uint8).tobytes()
 AFTER = (CLOSING * 1 + WHITE_SPACE * 2).astype(np.uint8).tobytes()
 BEFORE = (LETTER * 1 + ~(WHITE_SPACE | MAYBE_SPACE) * 2).astype(np.uint8).tobytes()
 
 
+class Numbers:
+    """Numbers 0, 1, ... for distinct 64-bit hashes in the order they come, held in an open-addressing table."""
+
+    def __init__(self, slots: int) -> None:
+        self.mask = U64(slots - 1)
+        self.table = np.full(slots, -1, np.int32)
+        self.hashes = np.zeros(slots // 2, U64)
+        self.used = 0
+
+    def find(self, hashes: np.ndarray) -> np.ndarray:
+        """The hashes' numbers, -1 for unknown ones."""
+        slot = (hashes & self.mask).astype(np.int64)
+        number = self.table[slot]
+        other = np.flatnonzero((number >= 0) & (self.hashes[number] != hashes))
+        while len(other):
+            slot[other] = (slot[other] + 1) & int(self.mask)
+            number[other] = self.table[slot[other]]
+            other = other[(number[other] >= 0) & (self.hashes[number[other]] != hashes[other])]
+        return number
+
+    def add(self, hashes: np.ndarray) -> None:
+        """Number distinct hashes that have no number yet."""
+        numbers = np.arange(self.used, self.used + len(hashes), dtype=np.int32)
+        self.hashes[numbers] = hashes
+        self.used += len(hashes)
+        slot = (hashes & self.mask).astype(np.int64)
+        while len(numbers):
+            free = self.table[slot] < 0
+            self.table[slot[free]] = numbers[free]
+            left = self.table[slot] != numbers
+            numbers, slot = numbers[left], (slot[left] + 1) & int(self.mask)
+
+
 class PieceIds:
     """Ids of the pieces met so far; subclasses say where texts are cut."""
 
@@ -36,10 +72,12 @@ class PieceIds:
         self.special = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.forget()
 
-    def forget(self) -> None:
-        self.known = np.zeros(0, U64)
-        self.places = np.zeros((0, 2), np.int64)
-        self.flat = np.zeros(0, np.uint32)
+    def forget(self, room: int = 0) -> None:
+        """Start again, with room for so many pieces at least."""
+        self.known = Numbers(max(SLOTS, 1 << (2 * room).bit_length()))
+        #: Where each piece's ids end in ``flat``, after a 0.
+        self.ends = np.zeros(len(self.known.hashes) + 1, np.int64)
+        self.flat = np.zeros(1 << 16, np.uint32)
 
     def pieces(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Hashes and byte spans of the pieces, none of which reaches over a text's end."""
@@ -50,21 +88,21 @@ class PieceIds:
         raise NotImplementedError
 
     def _learn(self, hashes: np.ndarray, texts: list[str]) -> None:
-        model = self.tokenizer.model
+        tokenize = self.tokenizer.model.tokenize
         plain = [self.plain(t) for t in texts]
         rest = iter(
             self.tokenizer.encode_batch_fast(
                 [t for t, p in zip(texts, plain, strict=True) if p is None], add_special_tokens=False
             )
         )
-        found = [next(rest).ids if p is None else [token.id for token in model.tokenize(p)] for p in plain]
-        counts = np.array([len(i) for i in found], np.int64)
-        begin = len(self.flat) + np.cumsum(counts) - counts
-        self.flat = np.concatenate((self.flat, np.array([i for ids in found for i in ids], np.uint32)))
-        known = np.concatenate((self.known, hashes))
-        order = np.argsort(known, kind="stable")
-        self.known = known[order]
-        self.places = np.concatenate((self.places, np.column_stack((begin, counts))))[order]
+        found = [next(rest).ids if p is None else [token.id for token in tokenize(p)] for p in plain]
+        first = self.known.used
+        ends = self.ends[first] + np.cumsum([len(i) for i in found])
+        self.ends[first + 1 : first + 1 + len(found)] = ends
+        if ends[-1] > len(self.flat):
+            self.flat = np.resize(self.flat, 2 * ends[-1])
+        self.flat[self.ends[first] : ends[-1]] = list(chain.from_iterable(found))
+        self.known.add(hashes)
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of the texts that lie end to end in ``data``, and each text's first one (one more entry than texts)."""
@@ -79,22 +117,21 @@ class PieceIds:
         if whole:
             own = ~np.isin(np.searchsorted(offsets, starts, "right") - 1, list(whole))
             hashes, starts, ends = hashes[own], starts[own], ends[own]
-        if len(self.known) > CACHED_PIECES:
-            self.forget()
-        which, unique = pd.factorize(hashes)
-        example = np.empty(len(unique), np.int64)
-        example[which[::-1]] = np.arange(len(which))[::-1]
-        at = np.searchsorted(self.known, unique)
-        new = np.ones(len(unique), bool)
-        inside = at < len(self.known)
-        new[inside] = self.known[at[inside]] != unique[inside]
-        if new.any():
-            rows = example[new]
-            self._learn(
-                unique[new], [raw[a:b].decode() for a, b in zip(starts[rows].tolist(), ends[rows].tolist(), strict=True)]
-            )
-            at = np.searchsorted(self.known, unique)
-        begin, counts = self.places[at][which].T if len(which) else np.zeros((2, 0), np.int64)
+        number = self.known.find(hashes)
+        new = np.flatnonzero(number < 0)
+        if len(new):
+            which, unique = pd.factorize(hashes[new])
+            example = np.empty(len(unique), np.int64)
+            example[which[::-1]] = new[::-1]
+            if self.known.used + len(unique) > len(self.known.hashes):
+                # The table is full: start again with the pieces of these texts.
+                self.forget(len(hashes))
+                return self.encode(data, offsets)
+            spans = zip(starts[example].tolist(), ends[example].tolist(), strict=True)
+            self._learn(unique, [raw[a:b].decode() for a, b in spans])
+            number[new] = self.known.used - len(unique) + which
+        begin = self.ends[number]
+        counts = self.ends[number + 1] - begin
         total = np.concatenate(([0], np.cumsum(counts)))
         ids = self.flat[np.arange(total[-1]) + np.repeat(begin - total[:-1], counts)]
         first = total[np.searchsorted(starts, offsets)]
@@ -107,12 +144,20 @@ class PieceIds:
         return np.concatenate(texts), np.concatenate(([0], np.cumsum([len(t) for t in texts])))
 
 
+def _edges(data: np.ndarray, offsets: np.ndarray, after: bytes) -> np.ndarray:
+    """Places where texts begin and end or are cut, in order."""
+    raw = data.tobytes()
+    edge = np.zeros(len(data) + 1, bool)
+    edge[1:-1] = np.frombuffer(raw.translate(after), np.uint8)[1:] & np.frombuffer(raw.translate(BEFORE), np.uint8)[:-1]
+    edge[offsets] = True
+    return np.flatnonzero(edge)
+
+
 class WordIds(PieceIds):
     """For tokenizers that ignore case and white space and part a letter from closing punctuation."""
 
     def pieces(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        cuts = np.flatnonzero(CLOSING[data[1:]] & LETTER[data[:-1]]) + 1
-        found = find_words(data, np.union1d(offsets, cuts), lower=True)
+        found = find_words(data, _edges(data, offsets, CLOSES), lower=True)
         return found.hashes, found.starts, found.ends
 
     def plain(self, text: str) -> str | None:
@@ -123,12 +168,7 @@ class ByteIds(PieceIds):
     """For byte-level tokenizers that keep white space, a single blank going with the word after it."""
 
     def pieces(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        raw = data.tobytes()
-        after, before = (np.frombuffer(raw.translate(table), np.uint8) for table in (AFTER, BEFORE))
-        edge = np.zeros(len(data) + 1, bool)
-        edge[1:-1] = after[1:] & before[:-1]
-        edge[offsets] = True
-        edges = np.flatnonzero(edge)
+        edges = _edges(data, offsets, AFTER)
         return span_hashes(data, edges[:-1], edges[1:]), edges[:-1], edges[1:]
 
     def plain(self, text: str) -> str | None:
