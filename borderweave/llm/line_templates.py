@@ -3,9 +3,10 @@
 The tree is that of log parsing (He et al., 2017): lines part by their number of
 words, then by their leading words, where all numbers are alike; a second tree goes by
 the last words, for lines that begin with a name.  A leaf can hold several
-templates: as long as lines of enough documents disagree at a place, they part by the frequent words
-there.  The words that most documents of a group have at a place are its template's
-constants; the other places are variable fields.
+templates.  Within a leaf, the words that most lines have at their places are a
+template's constants, so lines part by the most frequent of their own words, as
+many of them as a template must have constants.  All leaves take the same few
+passes over the lines, however long these are.
 """
 
 from __future__ import annotations
@@ -13,157 +14,133 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from borderweave.session import work_dir
+from borderweave.session import new_run_dir
 
 BLANKS = " \t\r\v\f"
 NUMBER, FIELD = "0", "<*>"
-BROADCAST_LEAVES = 500_000
+#: So many words of leaves, as hashes, take about 10 MB and are sent to all tasks; more are joined by leaf.
+BROADCAST_WORDS = 300_000
 
 
 def _numbers_alike(line: Column) -> Column:
     return F.regexp_replace(line, "[0-9]+", NUMBER)
 
 
-def _document_counts(rows: DataFrame) -> DataFrame:
-    """Number of documents that have a word at a place, for each group of lines; closed places are left out."""
+def _n_documents(lines: DataFrame, key: str, name: str) -> DataFrame:
+    return lines.select(key, "doc").distinct().groupBy(key).agg(F.count(F.lit(1)).alias(name))
+
+
+def _tree_lines(docs: DataFrame, depth: int) -> DataFrame:
+    """The lines of ``docs`` that have words, once for each tree: ``leaf`` and the words with all numbers alike."""
+    leading = F.xxhash64("n_words", _numbers_alike(F.substring_index("content", " ", depth)))
+    last = F.xxhash64("n_words", _numbers_alike(F.substring_index("content", " ", -depth)), F.lit("last"))
     return (
-        rows.select("group", "doc", "closed", F.posexplode("words").alias("place", "word"))
-        .filter(~F.array_contains("closed", F.col("place")))
-        .select("group", "place", "word", "doc")
-        .distinct()
-        .groupBy("group", "place", "word")
-        .agg(F.count(F.lit(1)).alias("n"))
+        docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.monotonically_increasing_id().alias("text_no"), "text")
+        .select("doc_id", "text_hash", "text_no", F.posexplode(F.split("text", "\n")).alias("line", "content"))
+        .withColumn("content", F.btrim("content", F.lit(BLANKS)))
+        .filter("content != ''")
+        .withColumn("n_words", F.octet_length("content") - F.octet_length(F.replace("content", F.lit(" "), F.lit(""))) + 1)
+        .withColumn("doc", F.when(F.col("doc_id").isNull(), F.lit(0)).otherwise(F.xxhash64("doc_id")))
+        .withColumn("leaf", F.explode(F.when(F.col("n_words") > depth, F.array(leading, last)).otherwise(F.array(leading))))
     )
 
 
-def _part_groups(rows: DataFrame, min_docs: int, small: bool) -> DataFrame:
-    """Part groups of lines until no place is left where ``min_docs`` documents or more differ from the rest.
+def _frequent_words(lines: DataFrame, min_docs: int) -> DataFrame:
+    """For each leaf, the hashes of the words that ``min_docs`` lines or more have at a place, and in how many lines.
 
-    Lines whose word at the place is rare form a group of their own, or stay with the
-    most frequent word's if they are in too few documents for one.
+    Returns ``leaf, known, counts``: arrays by place of arrays by word.
     """
-
-    def hint(df: DataFrame) -> DataFrame:
-        return F.broadcast(df) if small else df
-
-    done = None
-    while True:
-        frequent = F.col("n") >= min_docs
-        places = (
-            _document_counts(rows)
-            .groupBy("group", "place")
-            .agg(
-                F.collect_list(F.when(frequent, F.col("word"))).alias("known"),
-                F.sum(F.when(frequent, F.col("n")).otherwise(0)).alias("covered"),
-                F.sum(F.when(frequent, 0).otherwise(F.col("n"))).alias("rare"),
-                F.max(F.struct("n", "word")).alias("top"),
-            )
-            .filter((F.size("known") > 0) & (F.size("known") + (F.col("rare") >= min_docs).cast("int") > 1))
-        )
-        # Fields with many frequent values come last.
-        order = F.struct(-F.size("known"), "covered", -F.col("place"))
-        chosen = places.groupBy("group").agg(F.max_by(F.struct("place", "known", "top.word"), order).alias("cut")).checkpoint()
-        if chosen.isEmpty():
-            return rows if done is None else done.unionByName(rows)
-        own = F.get("words", F.col("cut.place"))
-        parted = (
-            rows.join(hint(chosen), "group", "left")
-            .withColumn("word", F.when(F.array_contains("cut.known", own), own))
-            .withColumn("top", F.col("cut.word"))
-            .withColumn("place", F.col("cut.place"))
-            .drop("cut")
-            .checkpoint()
-        )
-        settled = parted.filter("place is null").select(*rows.columns)
-        done = settled if done is None else done.unionByName(settled)
-        parted = parted.filter("place is not null")
-        others = parted.filter("word is null").select("group", "doc").distinct().groupBy("group").agg(F.count(F.lit(1)).alias("n_others"))
-        word = F.when(F.col("n_others") < min_docs, F.coalesce("word", "top")).otherwise(F.col("word"))
-        rows = (
-            parted.join(hint(others), "group", "left")
-            .withColumn("group", F.xxhash64("group", "place", word, word.isNull()))
-            .withColumn("closed", F.array_append("closed", F.col("place")))
-            .select(*rows.columns)
-            .checkpoint()
-        )
+    found = (
+        lines.select("leaf", "n_words", F.posexplode("words").alias("place", "word"))
+        .groupBy("leaf", "n_words", "place", "word")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .filter(F.col("n") >= min_docs)
+        .groupBy("leaf", "n_words", "place")
+        .agg(F.sort_array(F.collect_list(F.struct("n", "word")), asc=False).alias("words"))
+        .groupBy("leaf", "n_words")
+        .agg(F.map_from_entries(F.collect_list(F.struct("place", "words"))).alias("places"))
+    )
+    by_place = F.transform(F.sequence(F.lit(0), F.col("n_words") - 1), lambda i: F.col("places")[i])
+    return found.select("leaf", by_place.alias("places")).select(
+        "leaf", F.transform("places", lambda p: p["word"]).alias("known"), F.transform("places", lambda p: p["n"]).alias("counts")
+    )
 
 
 def template_lines(docs: DataFrame, depth: int = 3, min_docs: int = 10, min_constant: float = 0.7) -> DataFrame:
     """Lines of ``docs`` (``doc_id``, ``text``) that follow a template found in ``min_docs`` documents or more.
 
-    A line follows its group's template if at least ``min_constant`` of its words
-    are the template's constants.  Words are parted by single spaces.  Returns ``doc_id``, ``line`` (from 0),
+    At least ``min_constant`` of a line's words are constants of its template: words that all lines of the
+    template share.  Words are parted by single spaces.  Returns ``doc_id``, ``text_hash``, ``line`` (from 0),
     ``template`` (variable fields as ``<*>``) and ``n_docs``; of two templates, a line has that of more documents.
-    Null and empty
-    texts and lines without words have no template; rows of one doc_id, and all without one, count as
-    one document.
+    Null and empty texts and lines without words have no template; rows of one doc_id, and all without one, count as
+    one document; an empty table has no lines.
     """
-    work_dir(docs.sparkSession)
-    leading = F.xxhash64("n_words", _numbers_alike(F.substring_index("content", " ", depth)))
-    last = F.xxhash64("n_words", _numbers_alike(F.substring_index("content", " ", -depth)), F.lit("last"))
-    lines = (
-        docs.select("doc_id", F.monotonically_increasing_id().alias("text_no"), "text")
-        .select("doc_id", "text_no", F.posexplode(F.split("text", "\n")).alias("line", "content"))
-        .withColumn("content", F.btrim("content", F.lit(BLANKS)))
-        .filter("content != ''")
-        .withColumn("n_words", F.octet_length("content") - F.octet_length(F.replace("content", F.lit(" "), F.lit(""))) + 1)
-        .withColumn("doc", F.xxhash64("doc_id"))
-        .withColumn("group", F.explode(F.when(F.col("n_words") > depth, F.array(leading, last)).otherwise(F.array(leading))))
-    )
-    leaves = (
-        lines.select("group", "doc").distinct().groupBy("group").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= min_docs)
-    ).select("group").checkpoint()
-    small = leaves.count() <= BROADCAST_LEAVES
-    shared = (
-        lines.join(F.broadcast(leaves) if small else leaves, "group")
-        .withColumn("words", F.split(_numbers_alike(F.col("content")), " "))
-        .withColumn("closed", F.array().cast("array<int>"))
-        .drop("content")
-        .checkpoint()
+    spark = docs.sparkSession
+    folder = new_run_dir(spark, "line-templates")
+    lines = _tree_lines(docs, depth)
+    lines.groupBy("leaf").count().filter(F.col("count") >= min_docs).select("leaf").write.parquet(f"{folder}/leaves")
+    shared = lines.join(spark.read.parquet(f"{folder}/leaves"), "leaf").withColumn(
+        "words", F.transform(F.split(_numbers_alike(F.col("content")), " "), lambda w: F.xxhash64(w))
     )
-    grouped = _part_groups(shared, min_docs, small).withColumn("closed", F.array().cast("array<int>")).checkpoint()
-
-    sizes = grouped.select("group", "doc").distinct().groupBy("group").agg(F.count(F.lit(1)).alias("all"))
-    constants = (
-        _document_counts(grouped)
-        .groupBy("group", "place")
-        .agg(F.max(F.struct("n", "word")).alias("top"))
-        .join(sizes, "group")
-        .groupBy("group")
-        .agg(
-            F.transform(
-                F.array_sort(F.collect_list(F.struct("place", F.when(2 * F.col("top.n") > F.col("all"), F.col("top.word")).alias("word")))),
-                lambda p: F.coalesce(p["word"], F.lit(FIELD)),
-            ).alias("constants")
-        )
-        .checkpoint()
+    shared.select("doc_id", "text_hash", "text_no", "line", "content", "n_words", "doc", "leaf", "words").write.parquet(f"{folder}/lines")
+    shared = spark.read.parquet(f"{folder}/lines")
+    _frequent_words(shared, min_docs).write.parquet(f"{folder}/frequent")
+    frequent = spark.read.parquet(f"{folder}/frequent")
+    n_known = frequent.select(F.sum(F.size(F.flatten(F.filter("known", lambda k: k.isNotNull()))))).first()[0] or 0
+
+    # Each word's number of lines in the leaf, 0 if rare; the most frequent ones lead.
+    seen = F.transform(
+        "words",
+        lambda w, i: F.struct(
+            -F.coalesce(F.get(F.get("counts", i), F.array_position(F.get("known", i), w).cast("int") - 1), F.lit(0)), i, w
+        ),
     )
-    same = F.aggregate(
-        F.zip_with("words", "constants", lambda a, b: (a == b).cast("int")), F.lit(0), lambda n, x: n + x
+    enough = F.ceil(F.lit(min_constant) * F.col("n_words")).cast("int")
+    constant = F.slice(F.array_sort("seen"), 1, enough)
+    parted = (
+        shared.join(F.broadcast(frequent) if n_known <= BROADCAST_WORDS else frequent, "leaf")
+        .withColumn("seen", seen)
+        .withColumn("constant", constant)
+        .filter(-F.element_at("constant", -1)["col1"] >= min_docs)
+        .select("doc_id", "text_hash", "text_no", "line", "content", "doc", F.xxhash64("leaf", "constant").alias("group"))
     )
-    following = (
-        grouped.join(F.broadcast(constants) if small else constants, "group")
-        .filter(same >= min_constant * F.col("n_words"))
-        .select("doc_id", "doc", "text_no", "line", "group")
-        .checkpoint()
+    parted.write.parquet(f"{folder}/parted")
+    parted = spark.read.parquet(f"{folder}/parted")
+    sizes = _n_documents(parted, "group", "n_docs").filter(F.col("n_docs") >= min_docs)
+    sizes.write.parquet(f"{folder}/groups")
+    groups = spark.read.parquet(f"{folder}/groups")
+    following = parted.join(groups, "group")
+    word = F.posexplode(F.split(_numbers_alike(F.col("content")), " ")).alias("place", "word")
+    named = (
+        following.select("group", "n_docs", word)
+        .groupBy("group", "n_docs", "place", "word")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .groupBy("group", "n_docs", "place")
+        .agg(F.max(F.struct("n", "word")).alias("top"), F.sum("n").alias("all"))
+        .groupBy("group", "n_docs")
+        .agg(F.array_sort(F.collect_list(F.struct("place", F.when(2 * F.col("top.n") > F.col("all"), F.col("top.word")).alias("word")))).alias("words"))
     )
-    recurring = following.select("group", "doc").distinct().groupBy("group").agg(F.count(F.lit(1)).alias("n_docs"))
-    template = F.regexp_replace(F.array_join("constants", " "), "[^ ]*0[^ ]*", FIELD).alias("template")
-    named = recurring.filter(F.col("n_docs") >= min_docs).join(constants, "group").select("group", "n_docs", template)
+    # Numbers, and words that hold one, are fields.
+    shown = F.transform("words.word", lambda w: F.when(w.contains(NUMBER), F.lit(FIELD)).otherwise(F.coalesce(w, F.lit(FIELD))))
+    named.select("group", "n_docs", F.array_join(shown, " ").alias("template")).write.parquet(f"{folder}/templates")
     return (
-        following.join(F.broadcast(named) if small else named, "group")
+        parted.select("group", "doc_id", "text_hash", "text_no", "line")
+        .join(spark.read.parquet(f"{folder}/templates"), "group")
         .groupBy("text_no", "line")
-        .agg(F.first("doc_id").alias("doc_id"), F.max(F.struct("n_docs", "template")).alias("best"))
-        .select("doc_id", "line", "best.template", "best.n_docs")
+        .agg(F.first(F.struct("doc_id", "text_hash")).alias("of"), F.max(F.struct("n_docs", "template")).alias("best"))
+        .select("of.doc_id", "of.text_hash", "line", "best.template", "best.n_docs")
     )
 
 
 def without_lines(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` without the lines that ``dropped`` (``doc_id``, ``line``) names; a text may end up empty."""
-    numbers = dropped.groupBy(F.col("doc_id").alias("_dropped_id")).agg(F.collect_set("line").alias("_dropped"))
+    """``docs`` without the lines that ``dropped`` (``doc_id``, ``text_hash``, ``line``) names; a text may end up empty."""
+    numbers = dropped.groupBy(F.col("doc_id").alias("_dropped_id"), F.col("text_hash").alias("_dropped_text")).agg(
+        F.collect_set("line").alias("_dropped")
+    )
+    same = F.col("doc_id").eqNullSafe(F.col("_dropped_id")) & (F.xxhash64("text") == F.col("_dropped_text"))
     kept = F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("_dropped", i))
     return (
-        docs.join(numbers, F.col("doc_id").eqNullSafe(F.col("_dropped_id")), "left")
+        docs.join(numbers, same, "left")
         .withColumn("text", F.when(F.col("_dropped").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")))
         .select(*docs.columns)
     )

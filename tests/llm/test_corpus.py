@@ -261,3 +261,11 @@ def test_pipeline_keeps_clean_documents(spark, data_dir):
     base = os.path.join(data_dir, "sf0.001")
     result = corpus_pipeline.run(spark, base)
     assert {"shard", "slot"} < set(result.columns) and result.count() > 100
+
+
+def test_lines_of_documents_without_an_id_are_told_apart(spark):
+    rows = [(i, f"Read more about this here\n{chr(97 + i)}") for i in range(12)] + [(None, "own\nRead more about this here"), (None, "first\nsecond")]
+    docs = spark.createDataFrame([*rows, rows[0]], "doc_id long, text string")
+    left = without_lines(docs, template_lines(docs)).collect()
+    assert sorted(r["text"] for r in left) == sorted(["first\nsecond", "own", "a", *"abcdefghijkl"])
+    assert template_lines(docs.filter("false")).count() == 0
