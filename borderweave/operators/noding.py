@@ -16,6 +16,8 @@ from borderweave.functions.geometry import cross, point_key_order
 from borderweave.functions.rings import let
 
 SEG = ["x1", "y1", "x2", "y2"]
+#: Sine of the angle up to which two segments count as parallel.
+PARALLEL = 1e-9
 
 
 def _cells(df: DataFrame, lo: str, hi: str, cell: float, tol: float, out: str) -> DataFrame:
@@ -88,7 +90,8 @@ def node_segments(
     pairs = (
         a.join(b, cond)
         .filter(order)
-        .filter(den != 0)
+        # Lines this close to parallel have no sure crossing; vertices on the segment part them where they run together.
+        .filter(F.abs(den) > PARALLEL * la * lb)
         .withColumn("ta", ta)
         .withColumn("tb", tb)
         .filter(

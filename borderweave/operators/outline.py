@@ -14,6 +14,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from borderweave.operators.cover import layer, regions_at
 from borderweave.operators.graph import connected_components
 from borderweave.operators.noding import with_canonical
 from borderweave.operators.topology import EDGE, VOID
@@ -73,3 +74,33 @@ def outline_rings(traced: DataFrame) -> DataFrame:
     return g.select(
         "ring_id", "length_m", F.abs("_signed").alias("area_sqm"), (F.col("_signed") < 0).alias("is_hole"), "n_vertices", "n_villages"
     )
+
+
+def gaps(traced: DataFrame, cell: float) -> DataFrame:
+    """The bounded void regions: area, length of the whole border and the number of villages on it.
+
+    ``traced``: half-edges of :func:`trace_void_borders`.  An outline that lies in a hole
+    is an island: it belongs to the smallest hole around it, whose area ends there.
+    """
+    traced = traced.checkpoint(eager=True)
+    rings = outline_rings(traced).checkpoint(eager=True)
+    holes = rings.filter("is_hole").select("ring_id", F.col("area_sqm").alias("hole_sqm"))
+    rims = traced.join(holes, "ring_id", "left_semi")
+    # The middle of an edge is on no other ring, even where rings touch at a node.
+    edge = F.max_by(F.struct(((F.col("x1") + F.col("x2")) / 2).alias("x"), ((F.col("y1") + F.col("y2")) / 2).alias("y")), "len")
+    outer = traced.join(rings.filter("not is_hole"), "ring_id", "left_semi").groupBy("ring_id").agg(edge.alias("at")).select("ring_id", "at.*")
+    around = regions_at(outer, layer(rims, "hole", "ring_id", "ring_id", F.col("hid")), cell)
+    island = (
+        around.select("ring_id", F.explode(F.col("regions").cast("array<long>")).alias("hole_id"))
+        .join(holes.withColumnRenamed("ring_id", "hole_id"), "hole_id")
+        .groupBy("ring_id")
+        .agg(F.min_by("hole_id", "hole_sqm").alias("hole_id"))
+    )
+    of_hole = island.unionByName(holes.select("ring_id", F.col("ring_id").alias("hole_id")))
+    areas = (
+        rings.join(of_hole, "ring_id")
+        .groupBy("hole_id")
+        .agg(F.sum(F.when(F.col("is_hole"), F.col("area_sqm")).otherwise(-F.col("area_sqm"))).alias("area_sqm"), F.sum("length_m").alias("perimeter_m"))
+    )
+    owners = traced.join(of_hole, "ring_id").groupBy("hole_id").agg(F.countDistinct("village").alias("n_villages"))
+    return areas.join(owners, "hole_id").select("hole_id", "area_sqm", "perimeter_m", "n_villages")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from borderweave.operators import chains as ch
-from borderweave.operators import graph, ingest, outline, reports, topology
+from borderweave.operators import graph, ingest, land, outline, reports, topology
 from borderweave.operators.chains import PAIR_CHAIN
 from borderweave.operators.ingest import is_narrow
 from borderweave.operators.labels import PLOT
@@ -23,6 +23,9 @@ from borderweave.plans.model import Model
 from borderweave.session import new_run_dir, work_dir
 from borderweave.sources.tables import read_inputs
 
+#: Grid size for overlays of plots: between the length of a plot's side and that of a midline's segment.
+PLOT_CELL = 200.0
+
 
 def model(spark: SparkSession, base_dir: str, **kw) -> Model:
     """The derived-table model over the inputs in ``base_dir``; makes sure checkpoints have a folder."""
@@ -424,11 +427,9 @@ def dissolved_outline(spark, base_dir):
 
 
 def coverage_gaps(spark, base_dir):
+    """Bounded areas that no village covers, without the islands in them."""
     m = model(spark, base_dir)
-    rings = outline.outline_rings(outline.trace_void_borders(outline.void_half_edges(m.directed, m.edge_owners)))
-    return rings.filter("is_hole").select(
-        F.col("ring_id").alias("hole_id"), "area_sqm", F.col("length_m").alias("perimeter_m"), "n_villages"
-    )
+    return outline.gaps(outline.trace_void_borders(outline.void_half_edges(m.directed, m.edge_owners)), m.cell)
 
 
 # ---- overlaps -----------------------------------------------------------------
@@ -463,32 +464,28 @@ def coverage_overlaps(spark, base_dir):
     )
 
 
-def original_overlaps(spark, base_dir, tol: float = 1e-6):
-    """Area shared by the original boundaries of every adjacent non-void pair (all parts of each village).
+def original_overlaps(spark, base_dir):
+    """Area that both villages of every adjacent pair claim by their original boundaries."""
+    m = model(spark, base_dir)
+    return land.original_overlaps(m.original_segments, m.void_free(m.adjacent_pairs), m.cell)
 
-    Original rings of neighbours overlap by thin slivers, some narrower than the
-    library's snapping tolerance, so they are noded at ``tol`` (a micrometre):
-    only true crossings and touching vertices join the two boundaries.
-    """
-    from borderweave.operators.overlay import intersection_area, ring_boxes
 
+def land_transfer(spark, base_dir):
+    """How much land passes from which village to which when midlines replace the original boundaries."""
     m = model(spark, base_dir)
-    vb = ring_boxes(m.clean_originals, "boundary_id", ["village"]).groupBy("village").agg(
-        F.min("minx").alias("minx"), F.min("miny").alias("miny")
-    )
-    pairs = (
-        m.void_free(m.adjacent_pairs)
-        .join(vb.select(F.col("village").alias("village1"), F.col("minx").alias("x1"), F.col("miny").alias("y1")), "village1")
-        .join(vb.select(F.col("village").alias("village2"), F.col("minx").alias("x2"), F.col("miny").alias("y2")), "village2")
-        .select(
-            F.col("village1").alias("ka"), F.col("village2").alias("kb"), F.least("x1", "x2").alias("ox"), F.least("y1", "y2").alias("oy")
-        )
-    )
-    segs = m.original_segments
-    area = intersection_area(
-        _seg_side(segs, "village", "boundary_id", "ka"), _seg_side(segs, "village", "boundary_id", "kb"), pairs, tol, m.cell
-    )
-    return area.select(F.col("ka").alias("village1"), F.col("kb").alias("village2"), F.col("area").alias("overlap_sqm"))
+    return land.land_transfer(m.original_segments, m.directed, m.cell)
+
+
+def plots_crossing_midline(spark, base_dir):
+    """Survey plots that the midlines cut or put into another village, with their area on each side."""
+    m = model(spark, base_dir)
+    return land.crossing_plots(m.clean_faces, m.directed, PLOT_CELL, m.face_cell)
+
+
+def double_recorded_plots(spark, base_dir, min_sqm: float = 0.1):
+    """Pairs of survey plots from different villages that record the same land."""
+    m = model(spark, base_dir)
+    return land.double_recorded_plots(m.clean_faces, PLOT_CELL, m.face_cell, min_sqm)
 
 
 # ---- face kinds from geometry -------------------------------------------------
