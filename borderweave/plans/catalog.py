@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from borderweave.operators import chains as ch
-from borderweave.operators import graph, ingest, land, outline, reports, topology
+from borderweave.operators import graph, ingest, land, layers, outline, reports, topology
 from borderweave.operators.chains import PAIR_CHAIN
 from borderweave.operators.ingest import is_narrow
 from borderweave.operators.labels import PLOT
@@ -235,6 +235,38 @@ def label_share_by_village(spark, base_dir):
     return share(model(spark, base_dir).label_length_summary)
 
 
+def map_layers(m: Model) -> dict[str, DataFrame]:
+    """The results of all three jobs as lines: ``village1, village2, label, line`` for each layer."""
+    segs = m.chain_segments.withColumnRenamed("owner1", "village1").withColumnRenamed("owner2", "village2")
+    labelled = m.labelled_midlines.select(*PAIR_CHAIN, "label", "m_lo", "m_hi").unionByName(
+        m.void_labelled_midlines.select(*PAIR_CHAIN, "label", "m_lo", "m_hi")
+    )
+    whole = m.pair_midlines.select(*PAIR_CHAIN, F.lit(0.0).alias("m_lo"), F.col("length_m").alias("m_hi"))
+    pieces = m.ring_pieces.select(*PIECE).join(layers.joined_lines(m.piece_segments, PIECE, "pseq"), PIECE, "left")
+    found = {
+        "original_piece": pieces.withColumnRenamed("village", "village1"),
+        "midline": layers.clipped_lines(whole, segs, PAIR_CHAIN),
+        "labelled": layers.clipped_lines(labelled, segs, PAIR_CHAIN),
+        "repaired_midline": layers.joined_points(m.repaired_midline_lines, PAIR_CHAIN),
+    }
+    for name, lines in found.items():
+        for column in ("village2", "label"):
+            if column not in lines.columns:
+                lines = lines.withColumn(column, F.lit(None).cast("string"))
+        found[name] = lines.select("village1", "village2", "label", "line")
+    return found
+
+
+def map_layers_export(spark, base_dir):
+    """Write one table of lines for each layer, and return them together."""
+    run = new_run_dir(spark, "map-layers")
+    out = None
+    for name, lines in map_layers(model(spark, base_dir)).items():
+        written = _write_and_read(lines, f"{run}/{name}").select(F.lit(name).alias("layer"), "*")
+        out = written if out is None else out.unionByName(written)
+    return out
+
+
 # ---- repair -----------------------------------------------------------------
 def repair_nodes_on_original(spark, base_dir):
     return model(spark, base_dir).nodes_on_original.select(
