@@ -21,7 +21,7 @@ from borderweave.operators.pieces import PIECE
 from borderweave.operators.topology import VOID
 from borderweave.plans.model import Model
 from borderweave.session import new_run_dir, work_dir
-from borderweave.sources.tables import read_inputs
+from borderweave.sources.tables import read_inputs, read_table
 
 #: Grid size for overlays of plots: between the length of a plot's side and that of a midline's segment.
 PLOT_CELL = 200.0
@@ -543,3 +543,12 @@ def narrow_face_model(spark, base_dir, holdout: float = 0.2):
     return predict_kinds(fitted, feats.filter(F.col("survey_no").isNull())).select(
         "face_id", "village", "predicted_kind", "confidence", F.lit(acc).alias("holdout_accuracy")
     )
+
+
+def face_kind_corrections(spark, base_dir, min_confidence: float = 0.9):
+    """Faces whose survey number disagrees with the kind that their shape and land cover show."""
+    from borderweave.operators.face_model import cover_features, doubtful_kinds
+
+    m = model(spark, base_dir)
+    features = cover_features(m.clean_faces, read_table(spark, base_dir, "face_cover"))
+    return doubtful_kinds(features.checkpoint(eager=True), min_confidence)

@@ -43,11 +43,21 @@ FACES_SCHEMA = T.StructType(
 
 VILLAGE_LIST_SCHEMA = T.StructType([T.StructField("line", T.StringType())])
 
+COVER_SCHEMA = T.StructType(
+    [
+        T.StructField("face_id", T.LongType()),
+        T.StructField("paved_pct", T.IntegerType()),
+        T.StructField("water_pct", T.IntegerType()),
+        T.StructField("crop_pct", T.IntegerType()),
+    ]
+)
+
 TABLE_SCHEMAS = {
     "midline_coverage": COVERAGE_SCHEMA,
     "original_boundaries": ORIGINAL_SCHEMA,
     "survey_faces": FACES_SCHEMA,
     "village_list": VILLAGE_LIST_SCHEMA,
+    "face_cover": COVER_SCHEMA,
 }
 
 
