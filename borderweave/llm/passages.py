@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from borderweave.llm.similarity_join import join_blocks, set_hashes
-from borderweave.llm.words import U64, find_words, mix, seen_before, spread, text_chunks, windows
+from borderweave.llm.words import U64, find_words, hash_filter, mix, seen_before, spread, text_chunks, windows
 from borderweave.operators.graph import connected_components
 from borderweave.session import work_dir
 
@@ -75,7 +75,15 @@ def _fingerprints(texts: pa.Array, n_words: int):
         if not len(hashes):
             continue
         reach = np.lib.stride_tricks.sliding_window_view(np.append(hashes, np.full(WINNOW - 1, ~U64(0))), WINNOW)
-        at = np.unique(np.arange(len(hashes)) + reach.argmin(1))
+        place, end = np.arange(len(hashes)), np.repeat(first[1:], np.diff(first))
+        least = place + reach.argmin(1)
+        # No search runs on into the next text: those that would are left out, but for the first of a short text.
+        short = first[:-1][(np.diff(first) > 0) & (np.diff(first) < WINNOW)]
+        within = short[:, None] + np.arange(WINNOW) < end[short][:, None]
+        least[short] = short + np.where(within, reach[short], ~U64(0)).argmin(1)
+        whole = place + WINNOW <= end
+        whole[short] = True
+        at = np.unique(least[whole])
         text_no = np.searchsorted(first, at, "right") - 1
         long_enough = words.counts[text_no] >= n_words
         at, text_no = at[long_enough], text_no[long_enough]
@@ -111,7 +119,8 @@ def repeated_stretches(docs: DataFrame, n_words: int = 25) -> DataFrame:
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, found, word, line in _fingerprints(batch.column(2), n_words):
-                row = pa.array(row)
+                kept = likely.value.lets_through(found.view(U64))
+                row, found, word, line = pa.array(row[kept]), found[kept], word[kept], line[kept]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(row), batch.column(1).take(row), pa.array(found), pa.array(word), pa.array(line.astype(np.int32))],
                     ["text_no", "doc_id", "hash", "first_word", "paragraph"],
@@ -119,7 +128,10 @@ def repeated_stretches(docs: DataFrame, n_words: int = 25) -> DataFrame:
 
     shared = docs.select("text").mapInArrow(hashes, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n")).filter("n > 1")
     shared = shared.select("hash").checkpoint()
-    if shared.count() <= BROADCAST_SETS:
+    n_shared = shared.count()
+    # Nearly all places of hashes that aren't shared stay out of the join.
+    likely = docs.sparkSession.sparkContext.broadcast(hash_filter(shared, n_shared))
+    if n_shared <= BROADCAST_SETS:
         shared = F.broadcast(shared)
     doc_type = docs.schema["doc_id"].dataType.simpleString()
     numbered = docs.select(F.monotonically_increasing_id().alias("text_no"), "doc_id", "text")
@@ -168,7 +180,7 @@ def repeated_passages(docs: DataFrame, min_words: int = 25, size: int = 5, perce
     (the cluster's first, by doc_id with null last), ``n_copies`` and
     ``removed``: all but the first go.  Passages under ``min_words`` words are
     left alone, as are null and empty texts.  Rows that repeat count as documents
-    of their own.
+    of their own, and an empty table has no passages.
     """
     return repeated_paragraphs(docs, min_words, size, percent).unionByName(repeated_stretches(docs, min_words))
 
@@ -179,7 +191,7 @@ def repeated_paragraphs(docs: DataFrame, min_words: int = 25, size: int = 5, per
 
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for p in _paragraphs(batch.column(1), size, min_words):
+            for p in _paragraphs(batch.column(2), size, min_words):
                 sets = set_hashes(p["hashes"], p["first"])
                 # Equal sets have equal bands: the first of a run brings them for all.
                 once = np.zeros(len(sets), bool)
@@ -189,13 +201,14 @@ def repeated_paragraphs(docs: DataFrame, min_words: int = 25, size: int = 5, per
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0).take(pa.array(p["row"])),
+                        batch.column(1).take(pa.array(p["row"])),
                         pa.array(p["number"].astype(np.int32)),
                         pa.array(p["first_word"]),
                         pa.array(p["n_words"]),
                         pa.array(sets),
                         pa.ListArray.from_arrays(pa.array(ends), pa.array(found)),
                     ],
-                    ["doc_id", "paragraph", "first_word", "n_words", "set_id", "bands"],
+                    ["text_no", "doc_id", "paragraph", "first_word", "n_words", "set_id", "bands"],
                 )
 
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -210,8 +223,9 @@ def repeated_paragraphs(docs: DataFrame, min_words: int = 25, size: int = 5, per
                 )
 
     doc_type = docs.schema["doc_id"].dataType.simpleString()
-    place = f"doc_id {doc_type}, paragraph int, first_word long, n_words long, set_id long, bands array<long>"
-    rows = docs.select("doc_id", "text").mapInArrow(places, place).checkpoint()
+    place = f"text_no long, doc_id {doc_type}, paragraph int, first_word long, n_words long, set_id long, bands array<long>"
+    numbered = docs.select(F.monotonically_increasing_id().alias("text_no"), "doc_id", "text")
+    rows = numbered.mapInArrow(places, place).checkpoint()
     banded = rows.select(F.explode("bands").alias("band"), "set_id")
     blocks = banded.groupBy("band").agg(F.min("set_id").alias("block"), F.max("set_id").alias("last")).filter("block < last")
     members = banded.join(blocks.select("band", "block"), "band").select("block", "set_id").distinct().checkpoint()
@@ -227,14 +241,14 @@ def repeated_paragraphs(docs: DataFrame, min_words: int = 25, size: int = 5, per
         rows.groupBy("set_id")
         .agg(
             F.count(F.lit(1)).alias("n"),
-            F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "paragraph")).alias("least"),
+            F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_no", "paragraph")).alias("least"),
         )
         .join(named.withColumnRenamed("node", "set_id"), "set_id", "left")
         .withColumn("cluster_id", F.coalesce("component", "set_id"))
     )
     repeated = clusters.groupBy("cluster_id").agg(F.sum("n").alias("n_copies"), F.min("least").alias("least")).filter("n_copies > 1")
     of_set = clusters.select("set_id", "cluster_id").join(repeated, "cluster_id")
-    first = F.col("doc_id").eqNullSafe(F.col("least.doc_id")) & (F.col("paragraph") == F.col("least.paragraph"))
+    first = (F.col("text_no") == F.col("least.text_no")) & (F.col("paragraph") == F.col("least.paragraph"))
     return rows.join(of_set, "set_id").select(
         "doc_id",
         "paragraph",

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from borderweave.llm.words import U64, mix
+from borderweave.llm.words import U64, HashFilter
 from borderweave.session import new_run_dir, work_dir
 
 #: What a word is made of; only A-Z are lower-cased.
@@ -90,10 +90,8 @@ class Filters:
 
     def place(self, hashes: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
         """The block and the bits in it that stand for a word's hash."""
-        h = mix(hashes)
-        block = (h >> U64(24)) % U64(self.size[length]) + U64(self.begin[length])
-        one, bits = U64(1), U64(63)
-        return block.astype(np.int64), one << (h & bits) | one << (h >> U64(6) & bits) | one << (h >> U64(12) & bits) | one << (h >> U64(18) & bits)
+        block, marks = HashFilter.places(hashes, self.size[length])
+        return block + self.begin[length], marks
 
 
 def _set_bits(words: DataFrame, filters: Filters) -> DataFrame:

@@ -12,6 +12,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 U64 = np.uint64
 BASE = 0x9E3779B97F4A7C15
@@ -166,3 +168,42 @@ def per_text(values: np.ndarray, first: np.ndarray) -> np.ndarray:
     """Sums of ``values`` over each text's span."""
     total = np.concatenate((np.zeros(1, np.int64), np.cumsum(values, dtype=np.int64)))
     return total[first[1:]] - total[first[:-1]]
+
+
+class HashFilter:
+    """A blocked Bloom filter of 64-bit hashes: lets through all that were put in, and few others.
+
+    Its size has a bound: with more hashes than it was made for, it lets more others through.
+    """
+
+    HASH_BITS, MOST_BLOCKS = 16, 1 << 22
+
+    def __init__(self, n_hashes: int) -> None:
+        self.blocks = np.zeros(min(self.MOST_BLOCKS, max(1024, n_hashes * self.HASH_BITS // 64)), U64)
+
+    @staticmethod
+    def places(hashes: np.ndarray, n_blocks: int) -> tuple[np.ndarray, np.ndarray]:
+        """The block of each hash, and the bits that it sets there."""
+        h = mix(hashes)
+        one, bits = U64(1), U64(63)
+        marks = one << (h & bits) | one << (h >> U64(6) & bits) | one << (h >> U64(12) & bits) | one << (h >> U64(18) & bits)
+        return ((h >> U64(24)) % U64(n_blocks)).astype(np.int64), marks
+
+    def lets_through(self, hashes: np.ndarray) -> np.ndarray:
+        block, marks = self.places(hashes, len(self.blocks))
+        return self.blocks[block] & marks == marks
+
+
+def hash_filter(hashes: DataFrame, n_hashes: int) -> HashFilter:
+    """A filter of the hashes in the first column of a table that has ``n_hashes`` rows; only its blocks come to the driver."""
+    out = HashFilter(n_hashes)
+    n_blocks = len(out.blocks)
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            block, marks = HashFilter.places(batch.column(0).to_numpy().view(U64), n_blocks)
+            yield pa.RecordBatch.from_arrays([pa.array(block), pa.array(marks.view(np.int64))], ["block", "marks"])
+
+    found = hashes.mapInArrow(place, "block long, marks long").groupBy("block").agg(F.bit_or("marks").alias("marks")).toArrow()
+    out.blocks[found["block"].to_numpy()] = found["marks"].to_numpy().view(U64)
+    return out

@@ -269,3 +269,16 @@ def test_lines_of_documents_without_an_id_are_told_apart(spark):
     left = without_lines(docs, template_lines(docs)).collect()
     assert sorted(r["text"] for r in left) == sorted(["first\nsecond", "own", "a", *"abcdefghijkl"])
     assert template_lines(docs.filter("false")).count() == 0
+
+
+def test_passages_of_repeated_rows_and_other_partitions(spark):
+    rng = random.Random(3)
+    shared = [prose(rng, 45) for _ in range(6)]
+    rows = [(i, " ".join(prose(rng, rng.randint(3, 40)) + " " + s for s in rng.sample(shared, 2))) for i in range(12)]
+    rows += [(50, shared[0]), (50, shared[0]), (51, prose(rng, 12)), (52, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = [sorted(map(tuple, repeated_passages(docs.repartition(n)).collect())) for n in (1, 5)]
+    assert found[0] == found[1] and found[0]
+    whole = [r for r in found[0] if r[0] == 50 and r[3] == 45]
+    assert sorted(r[-1] for r in whole) in ([False, True], [True, True])
+    assert repeated_passages(docs.filter("false")).count() == 0
