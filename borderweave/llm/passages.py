@@ -67,6 +67,25 @@ def _bands(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
     return bands
 
 
+def _least_of_each(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Places of the least hash of any ``WINNOW`` in a row of one text, and of all of a shorter text's."""
+    sizes = np.diff(first)
+    short = first[:-1][(sizes > 0) & (sizes < WINNOW)]
+    reach = short[:, None] + np.arange(WINNOW)
+    within = reach < first[np.searchsorted(first, short, "right")][:, None]
+    least = np.append(hashes, np.full(WINNOW, ~U64(0)))
+    found = short + np.where(within, least[reach], ~U64(0)).argmin(1)
+    # A hash is the least of some row if no row around it has a greater least one.
+    for step in (1, 2, 4):
+        least = np.minimum(least[:-step], least[step:])
+    least = least[: len(hashes)]
+    least[np.arange(len(hashes)) + WINNOW > np.repeat(first[1:], sizes)] = 0
+    greatest = np.append(np.zeros(WINNOW - 1, U64), least)
+    for step in (1, 2, 4):
+        greatest = np.maximum(greatest[:-step], greatest[step:])
+    return np.union1d(found, np.flatnonzero(greatest == hashes))
+
+
 def _fingerprints(texts: pa.Array, n_words: int):
     """Runs of fingerprints, windows of ``n_words`` words: row, hash, first word and the line it is in."""
     for row, _, data, offsets in text_chunks(texts):
@@ -74,16 +93,7 @@ def _fingerprints(texts: pa.Array, n_words: int):
         hashes, first = windows(words.hashes, words.first, n_words)
         if not len(hashes):
             continue
-        reach = np.lib.stride_tricks.sliding_window_view(np.append(hashes, np.full(WINNOW - 1, ~U64(0))), WINNOW)
-        place, end = np.arange(len(hashes)), np.repeat(first[1:], np.diff(first))
-        least = place + reach.argmin(1)
-        # No search runs on into the next text: those that would are left out, but for the first of a short text.
-        short = first[:-1][(np.diff(first) > 0) & (np.diff(first) < WINNOW)]
-        within = short[:, None] + np.arange(WINNOW) < end[short][:, None]
-        least[short] = short + np.where(within, reach[short], ~U64(0)).argmin(1)
-        whole = place + WINNOW <= end
-        whole[short] = True
-        at = np.unique(least[whole])
+        at = _least_of_each(hashes, first)
         text_no = np.searchsorted(first, at, "right") - 1
         long_enough = words.counts[text_no] >= n_words
         at, text_no = at[long_enough], text_no[long_enough]

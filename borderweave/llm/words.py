@@ -44,23 +44,24 @@ EXACT, LOWERED = _byte_values(False), _byte_values(True)
 
 
 class _Powers:
-    """Powers of the odd base and of its inverse modulo 2**64, grown as longer texts come."""
+    """Powers of an odd base and of its inverse modulo 2**64, grown as longer texts come."""
 
-    def __init__(self) -> None:
+    def __init__(self, base: int) -> None:
+        self.base = base
         self.up = self.down = np.ones(0, U64)
 
     def first(self, n: int) -> tuple[np.ndarray, np.ndarray]:
         if len(self.up) < n:
             size = max(n, CHUNK_BYTES)
-            steps = np.full(size, BASE, U64)
+            steps = np.full(size, self.base, U64)
             steps[0] = 1
             self.up = np.multiply.accumulate(steps)
-            steps[1:] = pow(BASE, -1, 1 << 64)
+            steps[1:] = pow(self.base, -1, 1 << 64)
             self.down = np.multiply.accumulate(steps)
         return self.up[:n], self.down[:n]
 
 
-POWERS = _Powers()
+POWERS, WINDOW_POWERS = _Powers(BASE), _Powers(WINDOW_BASE)
 
 
 @dataclass
@@ -130,16 +131,10 @@ def windows(hashes: np.ndarray, first: np.ndarray, size: int) -> tuple[np.ndarra
     per_text = np.where(counts >= size, counts - size + 1, np.minimum(counts, 1))
     begin = np.concatenate(([0], np.cumsum(per_text)))
     at = np.arange(begin[-1]) + np.repeat(first[:-1] - begin[:-1], per_text)
-    padded = np.concatenate((hashes, np.zeros(size, U64)))
     length = np.repeat(np.minimum(counts, size), per_text)
-    short = bool((length < size).any())
-    out = length.astype(U64)
-    factor = 1
-    for j in range(size):
-        term = padded[at + j] * U64(factor)
-        out += np.where(length > j, term, U64(0)) if short else term
-        factor = factor * WINDOW_BASE % (1 << 64)
-    return mix(out), begin
+    up, down = WINDOW_POWERS.first(len(hashes))
+    total = np.concatenate((np.zeros(1, U64), np.cumsum(hashes * up, dtype=U64)))
+    return mix((total[at + length] - total[at]) * down[at] + length.astype(U64)), begin
 
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: bool = False) -> np.ndarray:
