@@ -6,10 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def seg_len(x1: Column, y1: Column, x2: Column, y2: Column) -> Column:
-    return F.hypot(x2 - x1, y2 - y1)
-
-
 def project_fraction(px: Column, py: Column, x1: Column, y1: Column, x2: Column, y2: Column) -> Column:
     """Fraction in [0, 1] of the point of segment (x1,y1)-(x2,y2) closest to (px, py)."""
     dx = x2 - x1

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from borderweave.functions.geometry import lerp, project_fraction
+from borderweave.functions.geometry import lerp, point_segment_distance
 from borderweave.operators.chains import PAIR_CHAIN
 from borderweave.operators.pieces import PIECE
-from borderweave.operators.projection import closest_points
+from borderweave.operators.projection import closest_points, join_in_reach
 
 FRACTIONS = [0.0, 0.25, 0.5, 0.75, 1.0]  # sample positions along a midline, as fractions of its length
 
@@ -36,31 +36,30 @@ def both_sides(df: DataFrame) -> DataFrame:
     return df.withColumn("village", F.explode(F.array("village1", "village2")))
 
 
-def matched_boundary(samples: DataFrame, piece_segs: DataFrame) -> DataFrame:
+def matched_boundary(samples: DataFrame, piece_segs: DataFrame, reach: float = 100.0) -> DataFrame:
     """Best ring piece per (chain, village): smallest sum of the five sample distances; ties all kept.
 
-    The five distances are added in the fixed order of the fractions, so the
-    score is bit-identical however the aggregation is split.
+    The samples first meet the segments within ``reach`` alone.  If the best piece
+    found near all five scores no more than ``reach``, it is the best of all: any
+    other piece is farther than that from some sample.  The remaining chains are
+    compared with every piece of the village.  The five distances are added in
+    the fixed order of the fractions, so the score is bit-identical however the
+    aggregation is split.
     """
-    s = both_sides(samples)
-    seg = piece_segs.select(*PIECE, "x1", "y1", "x2", "y2")
-    f = project_fraction(F.col("x"), F.col("y"), F.col("x1"), F.col("y1"), F.col("x2"), F.col("y2"))
-    d = (
-        s.join(seg, "village")
-        .withColumn("_f", f)
-        .withColumn(
-            "d",
-            F.hypot(
-                F.col("x") - lerp(F.col("x1"), F.col("x2"), F.col("_f")),
-                F.col("y") - lerp(F.col("y1"), F.col("y2"), F.col("_f")),
-            ),
-        )
-    )
-    per_q = d.groupBy(*PAIR_CHAIN, *PIECE, "q").agg(F.min("d").alias("d"))
-    by_q = per_q.groupBy(*PAIR_CHAIN, *PIECE).agg(
-        *[F.max(F.when(F.col("q") == q, F.col("d"))).alias(f"d{i}") for i, q in enumerate(FRACTIONS)]
-    )
-    score = by_q.withColumn("score", F.col("d0") + F.col("d1") + F.col("d2") + F.col("d3") + F.col("d4"))
+    side = [*PAIR_CHAIN, "village"]
+    pts = both_sides(samples).withColumnRenamed("x", "px").withColumnRenamed("y", "py")
+    segs = piece_segs.select(*PIECE, "x1", "y1", "x2", "y2")
+    near = _best_pieces(join_in_reach(pts, segs, ["village"], reach)).filter(F.col("score") <= reach)
+    rest = _best_pieces(pts.join(near.select(*side).distinct(), side, "left_anti").join(segs, "village"))
+    return near.unionByName(rest)
+
+
+def _best_pieces(met: DataFrame) -> DataFrame:
+    """The pieces of least score among samples joined with segments; pieces that some sample did not meet have none."""
+    off = point_segment_distance(*[F.col(c) for c in ("px", "py", "x1", "y1", "x2", "y2")])
+    distances = [F.min(F.when(F.col("q") == q, F.col("_d"))).alias(f"d{i}") for i, q in enumerate(FRACTIONS)]
+    by_piece = met.withColumn("_d", off).groupBy(*PAIR_CHAIN, *PIECE).agg(*distances)
+    score = by_piece.withColumn("score", F.col("d0") + F.col("d1") + F.col("d2") + F.col("d3") + F.col("d4"))
     w = Window.partitionBy(*PAIR_CHAIN, "village")
     return (
         score.withColumn("_best", F.min("score").over(w))

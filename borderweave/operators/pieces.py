@@ -9,6 +9,8 @@ from borderweave.operators.projection import closest_points
 from borderweave.operators.topology import VOID, node_owners
 
 PIECE = ["boundary_id", "village", "from_m"]
+#: Metres searched for a foot before the whole border of the village is.
+REACHES = (50.0,)
 
 
 def perpendicular_base_points(tps: DataFrame, owners: DataFrame, orig_segs: DataFrame) -> DataFrame:
@@ -26,7 +28,9 @@ def perpendicular_base_points(tps: DataFrame, owners: DataFrame, orig_segs: Data
         .withColumn("py", F.col("node_y"))
     )
     segs = orig_segs.select("village", "boundary_id", "x1", "y1", "x2", "y2", "len", "m0")
-    return closest_points(pts, segs, ["village"], ["node_x", "node_y"], carry=["boundary_id"], tie=["boundary_id"])
+    return closest_points(
+        pts, segs, ["village"], ["node_x", "node_y"], carry=["boundary_id"], tie=["boundary_id"], reaches=REACHES
+    )
 
 
 def cut_rings(cuts: DataFrame, rings: DataFrame, key: list[str], merge_within: float = 0.01, trim: float = 0.01) -> DataFrame:

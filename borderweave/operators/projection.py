@@ -2,7 +2,9 @@
 
 Points and segments meet on an equi-join key (a village, a chain, a matched
 piece), distances are computed row-wise in the JVM and the arg-min is a grouped
-``min_by`` with an explicit tie order, so the result is deterministic.
+``min_by`` with an explicit tie order, so the result is deterministic.  Where a
+key can hold long borders, points first meet the segments of their grid cell
+alone, and only those with nothing in reach look further.
 """
 
 from __future__ import annotations
@@ -11,6 +13,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from borderweave.functions.geometry import lerp, project_fraction
+from borderweave.operators.noding import _cells
+
+
+def join_in_reach(points: DataFrame, segs: DataFrame, on: list[str], reach: float, how: str = "inner") -> DataFrame:
+    """Points (``px``, ``py``) with segments of the same ``on``: all within ``reach``, and some that are farther.
+
+    Each point lies in one grid cell; a segment lies in every cell that its box,
+    grown by ``reach``, touches.
+    """
+    cell = 4 * reach
+    margin = reach + 0.001
+    spread = _cells(_cells(segs, "x1", "x2", cell, margin, "_cx"), "y1", "y2", cell, margin, "_cy")
+    placed = points.withColumn("_cx", F.floor(F.col("px") / cell)).withColumn("_cy", F.floor(F.col("py") / cell))
+    return placed.join(spread, [*on, "_cx", "_cy"], how).drop("_cx", "_cy")
 
 
 def closest_points(
@@ -21,6 +37,7 @@ def closest_points(
     carry: list[str] | None = None,
     tie: list[str] | None = None,
     measure: str = "m0",
+    reaches: tuple[float, ...] = (),
 ) -> DataFrame:
     """For each point (``on + point_key`` with ``px``, ``py``) the closest point of ``segs`` sharing ``on``.
 
@@ -28,38 +45,34 @@ def closest_points(
     ``measure``.  Returns ``on + point_key`` plus ``carry``, foot_x, foot_y,
     distance and foot_m (= measure + fraction * len).  Ties go to the smaller
     ``tie`` columns, then the smaller foot_m.
+
+    ``reaches`` are growing search distances.  A foot found within one of them is
+    certain, as every segment that near was looked at; the other points go on to
+    the next distance and at last to all segments of their key.  The result is
+    the same for any ``reaches``.
     """
-    carry = carry or []
-    tie = tie or []
+    point = [*on, *point_key]
+    found = ["foot_x", "foot_y", "distance", "foot_m"]
     f = project_fraction(F.col("px"), F.col("py"), F.col("x1"), F.col("y1"), F.col("x2"), F.col("y2"))
-    j = (
-        points.join(segs, on)
-        .withColumn("_f", f)
-        .withColumn("foot_x", lerp(F.col("x1"), F.col("x2"), F.col("_f")))
-        .withColumn("foot_y", lerp(F.col("y1"), F.col("y2"), F.col("_f")))
-        .withColumn("distance", F.hypot(F.col("px") - F.col("foot_x"), F.col("py") - F.col("foot_y")))
-        .withColumn("foot_m", F.col(measure) + F.col("_f") * F.col("len"))
-    )
-    best = F.min_by(
-        F.struct(*carry, "foot_x", "foot_y", "distance", "foot_m"),
-        F.struct("distance", *tie, "foot_m"),
-    )
-    return j.groupBy(*on, *point_key).agg(best.alias("_b")).select(*on, *point_key, "_b.*")
-
+    best = F.min_by(F.struct(*(carry or []), *found), F.struct("distance", *(tie or []), "foot_m"))
 
-def point_on_line(segs: DataFrame, key: list[str], at: str, measure: str = "m0") -> DataFrame:
-    """The point at measure column ``at`` (already on the rows of ``segs``) along each line ``key``.
+    def nearest(met: DataFrame, *more: str) -> DataFrame:
+        feet = (
+            met.withColumn("_f", f)
+            .withColumn("foot_x", lerp(F.col("x1"), F.col("x2"), F.col("_f")))
+            .withColumn("foot_y", lerp(F.col("y1"), F.col("y2"), F.col("_f")))
+            .withColumn("distance", F.hypot(F.col("px") - F.col("foot_x"), F.col("py") - F.col("foot_y")))
+            .withColumn("foot_m", F.col(measure) + F.col("_f") * F.col("len"))
+        )
+        return feet.groupBy(*point, *more).agg(best.alias("_b"))
 
-    Picks the segment with the largest start measure not beyond ``at`` and
-    interpolates within it (clamped), so the line end is found for ``at`` = length.
-    """
-    cand = segs.filter(F.col(measure) <= F.col(at))
-    pick = F.max_by(F.struct("x1", "y1", "x2", "y2", "len", measure), F.col(measure))
-    g = cand.groupBy(*key, at).agg(pick.alias("_s"))
-    frac = F.when(F.col("_s.len") > 0, F.least(F.lit(1.0), (F.col(at) - F.col("_s." + measure)) / F.col("_s.len"))).otherwise(0.0)
-    return g.select(
-        *key,
-        at,
-        lerp(F.col("_s.x1"), F.col("_s.x2"), frac).alias("x"),
-        lerp(F.col("_s.y1"), F.col("_s.y2"), frac).alias("y"),
-    )
+    certain = []
+    for reach in reaches:
+        near = nearest(join_in_reach(points, segs, on, reach, "left"), "px", "py")
+        sure = F.coalesce(F.col("_b.distance") <= reach, F.lit(False))
+        certain.append(near.filter(sure).select(*point, "_b.*"))
+        points = near.filter(~sure).select(*point, "px", "py")
+    out = nearest(points.join(segs, on)).select(*point, "_b.*")
+    for rows in certain:
+        out = rows.unionByName(out)
+    return out

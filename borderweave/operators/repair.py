@@ -3,8 +3,8 @@
 Points are inserted in increasing measure; a point within the tolerance of a
 vertex already on the line (original, or inserted before it) reuses that
 vertex, otherwise it becomes a new vertex.  The decision is sequential only
-within one line, so each line's points are folded in order by one JVM-side
-``aggregate`` over that line's sorted points; lines are independent groups.
+among points near each other, so each line's points are parted at gaps wider
+than the tolerance and every group is folded in order by a JVM-side ``aggregate``.
 """
 
 from __future__ import annotations
@@ -29,27 +29,40 @@ def insert_points(feet: DataFrame, vertices: DataFrame, line: list[str], point_i
     ``feet``: ``line + point_id`` plus foot_x, foot_y, foot_m; ``vertices``:
     ``line`` plus x, y (the line's own vertices).
     """
-    near = (
-        feet.join(vertices.select(*line, F.col("x").alias("_vx"), F.col("y").alias("_vy")), line)
-        .withColumn("_d", F.hypot(F.col("foot_x") - F.col("_vx"), F.col("foot_y") - F.col("_vy")))
-        .groupBy(*line, *point_id)
-        .agg(F.min("_d").alias("_dmin"))
+    cell = 20 * tol
+    feet = feet.select(*line, *point_id, *[c for c in ("foot_x", "foot_y", "foot_m") if c not in point_id])
+    around = _cells(_cells(feet, "foot_x", "foot_x", cell, tol, "_cx"), "foot_y", "foot_y", cell, tol, "_cy")
+    own = vertices.select(
+        *line, F.col("x").alias("_vx"), F.col("y").alias("_vy"), F.floor(F.col("x") / cell).alias("_cx"), F.floor(F.col("y") / cell).alias("_cy")
     )
-    f = feet.join(near, line + point_id, "left").withColumn("near", F.coalesce(F.col("_dmin") <= tol, F.lit(False)))
+    reused = (
+        around.join(own, [*line, "_cx", "_cy"])
+        .filter(F.hypot(F.col("foot_x") - F.col("_vx"), F.col("foot_y") - F.col("_vy")) <= tol)
+        .select(*line, *point_id, F.lit(True).alias("near"))
+        .distinct()
+    )
+    flagged = feet.join(reused, line + point_id, "left").withColumn("near", F.coalesce("near", F.lit(False)))
     ids = F.struct(*[F.col(c) for c in point_id]).alias("id")
-    g = f.groupBy(*line).agg(
-        F.array_sort(F.collect_list(F.struct("foot_m", "foot_x", "foot_y", ids, "near"))).alias("pts")
+    group = [*line, "near", "_gx", "_gy"]
+    placed = (
+        "aggregate(pts, slice(pts, 1, 0), (placed, p) -> IF(p.near OR exists(placed, "
+        f"q -> hypot(q.foot_x - p.foot_x, q.foot_y - p.foot_y) <= {float(tol)!r}), placed, concat(placed, array(p))))"
+    )
+    return (
+        _parted(_parted(flagged, [*line, "near"], "foot_x", tol, "_gx"), [*line, "near", "_gx"], "foot_y", tol, "_gy")
+        .groupBy(*group)
+        .agg(F.array_sort(F.collect_list(F.struct("foot_m", "foot_x", "foot_y", ids, "near"))).alias("pts"))
+        .withColumn("placed", F.expr(placed))
+        .select(*line, "placed", F.explode("pts").alias("p"))
+        .select(*line, "p.id.*", F.array_contains("placed", F.col("p")).alias("is_new"))
     )
-    fold = (
-        "aggregate(pts, named_struct('placed', array(named_struct('x', CAST(0 AS DOUBLE), 'y', CAST(0 AS DOUBLE))), "
-        "'out', array(named_struct('id', pts[0].id, 'is_new', false)), 'n', 0), "
-        "(acc, p) -> IF(p.near OR exists(slice(acc.placed, 2, size(acc.placed)), q -> hypot(q.x - p.foot_x, q.y - p.foot_y) <= {tol}), "
-        "named_struct('placed', acc.placed, 'out', concat(acc.out, array(named_struct('id', p.id, 'is_new', false))), 'n', acc.n), "
-        "named_struct('placed', concat(acc.placed, array(named_struct('x', p.foot_x, 'y', p.foot_y))), "
-        "'out', concat(acc.out, array(named_struct('id', p.id, 'is_new', true))), 'n', acc.n + 1)), "
-        "acc -> slice(acc.out, 2, size(acc.out)))"
-    ).format(tol=repr(float(tol)))
-    return g.select(*line, F.explode(F.expr(fold)).alias("o")).select(*line, "o.id.*", F.col("o.is_new"))
+
+
+def _parted(points: DataFrame, group: list[str], at: str, tol: float, out: str) -> DataFrame:
+    """Number the runs of points in each ``group`` that gaps wider than ``tol`` in coordinate ``at`` part from each other."""
+    w = Window.partitionBy(*group).orderBy(at)
+    gap = F.coalesce(F.col(at) - F.lag(at).over(w) > tol, F.lit(False)).cast("int")
+    return points.withColumn("_gap", gap).withColumn(out, F.sum("_gap").over(w)).drop("_gap")
 
 
 def repaired_lines(vertices: DataFrame, feet: DataFrame, decisions: DataFrame, line: list[str], order: list[str]) -> DataFrame:
