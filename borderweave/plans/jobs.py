@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,11 +18,14 @@ from borderweave.operators.labels import labelled_midlines
 from borderweave.operators.pieces import PIECE
 from borderweave.plans.catalog import model, original_labels
 from borderweave.plans.model import Model
-from borderweave.session import new_run_dir
+from borderweave.session import new_run_dir, work_dir
 from borderweave.sources.adjacency import read_adjacency_file, write_adjacency_file
+from borderweave.sources.buckets import BucketTable, table_exists, with_keys
 from borderweave.sources.tables import COVERAGE_SCHEMA, read_table
 
 LABEL_COLS = [*PAIR_CHAIN, "m_lo", "m_hi", "label"]
+#: Villages that are labelled and committed together, unless a job says otherwise.
+BATCH_VILLAGES = 20_000
 
 
 # ---- adjacency file ---------------------------------------------------------
@@ -57,11 +59,12 @@ def run_primal(m: Model, run_dir: str) -> DataFrame:
     m.piece_segments.join(m.listed, "village", "left_semi").write.parquet(f"{run_dir}/split_boundary_segments")
     lines = m.chain_segments.withColumnRenamed("owner1", "village1").withColumnRenamed("owner2", "village2")
     lines.join(pm.select(*PAIR_CHAIN), PAIR_CHAIN, "left_semi").write.parquet(f"{run_dir}/pair_midline_segments")
-    write_adjacency_file(m.adjacent_pairs, f"{run_dir}/adjacency.json")
+    m.adjacent_pairs.write.parquet(f"{run_dir}/adjacent_pairs")
     spark = m.inputs.coverage.sparkSession
+    pairs = spark.read.parquet(f"{run_dir}/adjacent_pairs")
+    write_adjacency_file(pairs, f"{run_dir}/adjacency.json")  # for other tools; jobs read the table
     pm = spark.read.parquet(f"{run_dir}/pair_midlines")
     tp = spark.read.parquet(f"{run_dir}/triple_points")
-    pairs, _ = read_adjacency_file(spark, f"{run_dir}/adjacency.json")
     tp_pairs = (
         tp.filter(F.col("n_villages").isin(2, 3))
         .select("x", "y", F.array_compact(F.array("village1", "village2", "village3")).alias("v"))
@@ -93,53 +96,42 @@ def primal_run(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 # ---- second job ---------------------------------------------------------------
-def label_villages(m: Model, pairs: DataFrame, run_dir: str, n_batches: int = 4, stop_after_batches: int | None = None) -> int:
+def label_villages(m: Model, pairs: DataFrame, run_dir: str, n_batches: int | None = None, stop_after_batches: int | None = None) -> int:
     """Write the one-sided labelled boundary of every listed village not yet committed.
 
-    Villages are dealt by a hash of their name to ``n_batches`` batches, however
-    many there are; each batch's side spans are appended under
-    ``side_spans/attempt=<id>`` and only then committed to the ledger
-    ``finished`` (village, attempt).  A stop part-way leaves uncommitted attempt
-    folders that readers ignore; a restart labels only the uncommitted villages,
-    from their originals and faces alone.  Returns the number of batches written.
+    Villages are dealt by a hash of their name to ``n_batches`` batches (if not
+    given, one for every ``BATCH_VILLAGES`` left to label).  Each batch is labelled from
+    its own originals and faces alone, appended under ``side_spans/attempt=<id>``
+    and committed to the ledger ``finished`` (village, attempt) before the next
+    one is computed.  A stop part-way costs the batch at hand: readers ignore its
+    folder, and a restart labels only the uncommitted villages.  Returns the
+    number of batches written.
     """
     spark = m.inputs.coverage.sparkSession
     attempt = uuid.uuid4().hex[:12]
     ledger = f"{run_dir}/finished"
-    restarted = _exists(spark, ledger)
     todo = m.listed
+    restarted = table_exists(spark, ledger)
     if restarted:
         todo = todo.join(spark.read.parquet(ledger).select("village"), "village", "left_anti")
-    todo = todo.withColumn("batch", F.pmod(F.xxhash64("village"), F.lit(n_batches))).checkpoint(eager=True)
+    todo = todo.checkpoint(eager=True)
+    n_batches = n_batches or max(1, -(-todo.count() // BATCH_VILLAGES))
+    todo = todo.withColumn("batch", F.pmod(F.xxhash64("village"), F.lit(n_batches)))
     # At most n_batches rows.
-    batches = sorted(r["batch"] for r in todo.select("batch").distinct().collect())[:stop_after_batches]
-    if not batches:
-        return 0
-    if restarted:
-        m = m.for_villages(todo.select("village"))
-    sides = m.side_spans.join(pairs.select("village1", "village2"), ["village1", "village2"], "left_semi")
-    for b in batches:
+    batches = sorted(r["batch"] for r in todo.select("batch").distinct().collect())
+    for b in batches[:stop_after_batches]:
         vs = todo.filter(F.col("batch") == b).select("village")
+        whole = len(batches) == 1 and not restarted
         (
-            sides.join(vs, "village", "left_semi")
+            (m if whole else m.for_villages(vs)).side_spans.join(vs, "village", "left_semi")
+            .join(pairs.select("village1", "village2"), ["village1", "village2"], "left_semi")
             .withColumn("attempt", F.lit(attempt))
             .write.mode("append")
             .partitionBy("attempt")
             .parquet(f"{run_dir}/side_spans")
         )
         vs.withColumn("attempt", F.lit(attempt)).withColumn("committed_at", F.current_timestamp()).write.mode("append").parquet(ledger)
-    return len(batches)
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    """Whether a table was written at ``path``; any other trouble with reading it is an error."""
-    try:
-        spark.read.parquet(path)
-    except AnalysisException as e:
-        if e.getCondition() == "PATH_NOT_FOUND":
-            return False
-        raise
-    return True
+    return len(batches[:stop_after_batches])
 
 
 def committed_side_spans(spark: SparkSession, run_dir: str) -> DataFrame:
@@ -174,9 +166,10 @@ def finish_labels(m: Model, pairs: DataFrame, run_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
-def run_labels(m: Model, adjacency_path: str, run_dir: str, stop_after_batches: int | None = None, n_batches: int = 4) -> DataFrame | None:
-    spark = m.inputs.coverage.sparkSession
-    pairs, _ = read_adjacency_file(spark, adjacency_path)
+def run_labels(
+    m: Model, pairs: DataFrame, run_dir: str, stop_after_batches: int | None = None, n_batches: int | None = None
+) -> DataFrame | None:
+    """Label the midlines of ``pairs``; with ``stop_after_batches`` it ends early, for a later call to go on."""
     label_villages(m, pairs, run_dir, n_batches=n_batches, stop_after_batches=stop_after_batches)
     if stop_after_batches is not None:
         return None
@@ -184,11 +177,11 @@ def run_labels(m: Model, adjacency_path: str, run_dir: str, stop_after_batches:
 
 
 def label_run(spark: SparkSession, base_dir: str) -> DataFrame:
-    """First job for the adjacency file, then the labelling job on it."""
+    """First job for the adjacent pairs, then the labelling job on them."""
     m = model(spark, base_dir)
     primal_dir = new_run_dir(spark, "primal")
     run_primal(m, primal_dir)
-    return run_labels(m, f"{primal_dir}/adjacency.json", new_run_dir(spark, "labels"))
+    return run_labels(m, spark.read.parquet(f"{primal_dir}/adjacent_pairs"), new_run_dir(spark, "labels"))
 
 
 def labelling_restart(spark: SparkSession, base_dir: str, stop_after_batches: int = 1, n_batches: int = 4) -> DataFrame:
@@ -196,11 +189,11 @@ def labelling_restart(spark: SparkSession, base_dir: str, stop_after_batches: in
     m = model(spark, base_dir)
     primal_dir = new_run_dir(spark, "primal")
     run_primal(m, primal_dir)
-    adj = f"{primal_dir}/adjacency.json"
+    pairs = spark.read.parquet(f"{primal_dir}/adjacent_pairs")
     run_dir = new_run_dir(spark, "labels")
-    run_labels(m, adj, run_dir, stop_after_batches=stop_after_batches, n_batches=n_batches)
-    run_labels(m, adj, run_dir, n_batches=n_batches)
-    return run_labels(m, adj, run_dir, n_batches=n_batches)
+    run_labels(m, pairs, run_dir, stop_after_batches=stop_after_batches, n_batches=n_batches)
+    run_labels(m, pairs, run_dir)
+    return run_labels(m, pairs, run_dir)
 
 
 # ---- third job ------------------------------------------------------------------
@@ -266,18 +259,22 @@ def merge_coverage(target: DataFrame, batch: DataFrame) -> DataFrame:
     return u.groupBy("shape_id").agg(win.alias("w")).select("shape_id", "w.*")
 
 
+def upsert_coverage(table: BucketTable, batch: DataFrame) -> list[int]:
+    """Merge a batch into the stored coverage; returns the buckets rewritten, none if the batch brings nothing new."""
+    work_dir(table.spark)
+    same_shapes = with_keys(table.read(), batch, ["shape_id"], "left_semi")
+    changed = merge_coverage(same_shapes, batch).exceptAll(same_shapes).checkpoint(eager=True)
+    return table.replace(changed, changed)
+
+
 def coverage_upsert(spark: SparkSession, base_dir: str, n_batches: int = 3) -> DataFrame:
     """Merge the coverage into an empty target in several batches, then merge it all again."""
-    run_dir = new_run_dir(spark, "coverage")
+    table = BucketTable(spark, f"{new_run_dir(spark, 'coverage')}/table", COVERAGE_SCHEMA, ["shape_id"])
     src = read_table(spark, base_dir, "midline_coverage")
-    target = spark.createDataFrame([], COVERAGE_SCHEMA)
     parts = src.withColumn("_b", F.pmod(F.xxhash64("shape_id", "digitized_at"), F.lit(n_batches)))
-    rounds = [parts.filter(F.col("_b") == b).drop("_b") for b in range(n_batches)] + [src]
-    for i, batch in enumerate(rounds):
-        path = f"{run_dir}/v{i}"
-        merge_coverage(target, batch).write.parquet(path)
-        target = spark.read.parquet(path)
-    return target.select("shape_id", "village", "part_no", "digitized_at", F.size("ring").cast("int").alias("n_points"))
+    for batch in [parts.filter(F.col("_b") == b).drop("_b") for b in range(n_batches)] + [src]:
+        upsert_coverage(table, batch)
+    return table.read().select("shape_id", "village", "part_no", "digitized_at", F.size("ring").cast("int").alias("n_points"))
 
 
 # ---- streaming --------------------------------------------------------------------

@@ -344,12 +344,18 @@ class Model:
         return m
 
     def for_villages(self, villages: DataFrame) -> "Model":
-        """A model with the originals and faces of ``villages`` alone; the tables of the coverage stay whole."""
+        """A model with the originals, faces and midlines of ``villages`` alone; the coverage's other tables stay whole."""
         originals = self.inputs.originals.join(villages, "village", "left_semi")
         faces = self.inputs.faces.join(villages, "village", "left_semi")
         inputs = Inputs(self.inputs.coverage, originals, faces, self.inputs.village_list)
         m = Model(inputs, tol=self.tol, cell=self.cell, face_cell=self.face_cell, materialize=self.materialize)
         m.__dict__.update({k: self.__dict__[k] for k in self.COVERAGE_TABLES if k in self.__dict__})
+        touching = [
+            self.pair_midlines.select("village1", "village2").join(villages.withColumnRenamed("village", side), side, "left_semi")
+            for side in ("village1", "village2")
+        ]
+        pairs = touching[0].unionByName(touching[1]).distinct()
+        m.__dict__["pair_midlines"] = self.pair_midlines.join(pairs, ["village1", "village2"], "left_semi")
         return m
 
     # ---- reuse with other faces -----------------------------------------

@@ -3,9 +3,9 @@
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from borderweave.plans import catalog, jobs
+from borderweave.session import new_run_dir
 from borderweave.streaming.faces import batch_counts
 
 
@@ -52,12 +52,25 @@ def test_stream_counts_equal_batch(spark, small):
     assert got == want
 
 
+def test_a_stopped_run_goes_on_where_it_ended(spark, small, clean_run):
+    m = catalog.model(spark, small)
+    pairs = m.adjacent_pairs.checkpoint()
+    run_dir = new_run_dir(spark, "test-labels")
+    assert jobs.run_labels(m, pairs, run_dir, stop_after_batches=1, n_batches=2) is None
+    first = {r.village for r in spark.read.parquet(f"{run_dir}/finished").collect()}
+    listed = {r.village for r in m.listed.collect()}
+    assert first and first < listed
+    assert "side_spans" not in m.__dict__  # only the first batch's own model was labelled
+    assert _rows(jobs.run_labels(m, pairs, run_dir)) == clean_run
+    ledger = [r.village for r in spark.read.parquet(f"{run_dir}/finished").collect()]
+    assert sorted(ledger) == sorted(listed)  # no village was labelled twice
+
+
 def test_primal_run_consistent(spark, small):
     p = jobs.primal_run(spark, small).collect()
     pairs = {(r.village1, r.village2) for r in catalog.adjacent_pairs(spark, small).collect()}
     assert {(r.village1, r.village2) for r in p} == pairs
     assert all(r.n_triple_points >= 1 for r in p)
-    assert F is not None
 
 
 def test_late_faces_change_labels_and_a_late_cutoff_shows_none(spark, small):
