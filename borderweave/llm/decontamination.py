@@ -10,9 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+from pyspark.core.broadcast import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -108,9 +110,12 @@ def occurrences(hashes: np.ndarray, first: np.ndarray, patterns: PatternSet) ->
     return np.concatenate(found_at), np.concatenate(found_row)
 
 
-def _search(docs: DataFrame, items: list[tuple[str | None, str | None]], window: int, keep_text: bool) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast((pattern_sets(items, window), [i for i, _ in items]))
+def _shared_patterns(docs: DataFrame, items: list[tuple[str | None, str | None]], window: int) -> Broadcast:
+    """The pattern tables and ids of one block of items, sent to all tasks."""
+    return docs.sparkSession.sparkContext.broadcast((pattern_sets(items, window), [i for i, _ in items]))
 
+
+def _search(docs: DataFrame, shared: Broadcast, keep_text: bool) -> DataFrame:
     def start():
         sets, names = shared.value
 
@@ -164,22 +169,23 @@ def find_benchmark(
 
     The items are searched in blocks of about ``max_words`` words.  One block is
     sent to all tasks; with more, the documents are written once with row
-    numbers and searched block by block.
+    numbers, and each block's hits are written before the next block is read, so
+    memory holds the patterns of one block, however large the benchmark is.
     """
     blocks = _item_blocks(benchmark, max_words)
     first = next(blocks)
     second = next(blocks, None)
     if second is None:
-        found = _search(docs, first, window, keep_text)
+        found = _search(docs, _shared_patterns(docs, first, window), keep_text)
     else:
         path = new_run_dir(docs.sparkSession, "decontamination")
-        docs.withColumn("_doc_row", F.monotonically_increasing_id()).write.parquet(path)
-        rows = docs.sparkSession.read.parquet(path)
-        hits = None
-        for items in [first, second, *blocks]:
-            part = _search(rows.select("_doc_row", "text"), items, window, False)
-            hits = part if hits is None else hits.unionByName(part)
-        merged = hits.groupBy("_doc_row").agg(
+        docs.withColumn("_doc_row", F.monotonically_increasing_id()).write.parquet(f"{path}/documents")
+        rows = docs.sparkSession.read.parquet(f"{path}/documents")
+        for items in chain([first, second], blocks):
+            shared = _shared_patterns(docs, items, window)
+            _search(rows.select("_doc_row", "text"), shared, False).write.mode("append").parquet(f"{path}/hits")
+            shared.destroy()
+        merged = docs.sparkSession.read.parquet(f"{path}/hits").groupBy("_doc_row").agg(
             F.first("n_words").alias("n_words"),
             F.array_sort(F.array_distinct(F.flatten(F.collect_list("hit_words")))).alias("hit_words"),
             F.flatten(F.collect_list("item_ids")).alias("item_ids"),

@@ -103,16 +103,16 @@ def _fit_linear(table: np.ndarray, target: np.ndarray, weight: np.ndarray, steps
     return weights, float(base)
 
 
-def train_classifier(
-    docs: DataFrame, labels: DataFrame, max_docs: int = 6000, max_voters: int = 300, min_evidence: float = 12.0
-) -> TextClassifier:
+def train_classifier(docs: DataFrame, labels: DataFrame, max_docs: int = 6000, min_evidence: float = 12.0) -> TextClassifier:
     """Train on the documents that ``labels`` (``doc_id``, ``toxic`` 0 or 1) names.
 
     At most ``max_docs`` labelled documents, half of either label and chosen by
     a hash of their id, are used, weighted so that both labels keep their share.
     A voter is a feature that toxic documents have more often, with a
-    log-likelihood ratio of at least ``min_evidence``; the ``max_voters``
-    strongest vote.  Without documents of both labels every score is the share of label 1.
+    log-likelihood ratio of at least ``min_evidence``.  Features that mark the
+    same documents count as one voter; each of them gets its part of the weight.
+    Without documents of both labels, or without any, no text can be told from
+    another and all get one score.
     """
     work_dir(docs.sparkSession)
     known = labels.filter("doc_id is not null and toxic in (0, 1)").select("doc_id", "toxic").checkpoint()
@@ -149,14 +149,17 @@ def train_classifier(
     with np.errstate(divide="ignore", invalid="ignore"):
         evidence = 2 * np.nansum(seen * np.log(seen / (both[:, None] * n / n.sum())), axis=1)
     marks = np.flatnonzero((seen[:, 1] / n[1] > seen[:, 0] / n[0]) & (evidence >= min_evidence))
-    marks = np.sort(marks[np.argsort(-evidence[marks], kind="stable")[:max_voters]])
     place = np.full(len(names), -1)
     place[marks] = np.arange(len(marks))
-    votes = np.zeros((len(rows), len(marks)))
     hit = place[column] >= 0
-    votes[owner[hit], place[column[hit]]] = 1
+    # Features of the same documents have the same sum of document hashes.
+    same = np.zeros(len(marks), U64)
+    np.add.at(same, place[column[hit]], spread(owner[hit]))
+    sums, voter = np.unique(same, return_inverse=True)
+    votes = np.zeros((len(rows), len(sums)))
+    votes[owner[hit], voter[place[column[hit]]]] = 1
     weights, base = _fit_linear(votes, label_probabilities(votes, toxic, weight), weight)
-    return TextClassifier(names[marks], weights, base)
+    return TextClassifier(names[marks], (weights / np.bincount(voter, minlength=len(sums)))[voter], base)
 
 
 def score_documents(docs: DataFrame, classifier: TextClassifier, keep_text: bool = True) -> DataFrame:
