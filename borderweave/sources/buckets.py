@@ -2,8 +2,11 @@
 
 A table's folder holds one partition folder for each bucket.  Replacing rows
 writes the new content of their buckets next to the old one and then swaps these
-folders; all other files stay as they are.  A job that dies during the swap is
-run again with the same batch: callers merge so that a repeat changes nothing.
+folders; all other files stay as they are.  Lost executors cost nothing but time,
+as the swap starts once all files are written.  The swap itself is not atomic: if
+the Spark driver dies between the removal of an old folder and the move of the
+new one, that bucket's rows are left in the ``.spark-staging-*`` folder of the
+table and must be moved from there by hand.
 """
 
 from __future__ import annotations
