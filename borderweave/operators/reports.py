@@ -190,9 +190,15 @@ def top_disagreeing_pairs(disagreement: DataFrame, k: int = 100) -> DataFrame:
     return top.withColumn("rank", F.row_number().over(w).cast("int"))
 
 
-def approx_survey_numbers(clean_faces: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct survey numbers per village (mergeable partial sketches)."""
-    return clean_faces.groupBy("village").agg(F.approx_count_distinct("survey_no", rsd=rsd).cast("long").alias("est_distinct"))
+def approx_survey_numbers(clean_faces: DataFrame, lg_size: int = 14) -> DataFrame:
+    """HyperLogLog estimate of distinct survey numbers per village, with a standard error of about 1 % at 2^14 registers.
+
+    The sketches hold single values until these outgrow the registers, so a village takes no more memory than it needs.
+    """
+    # Hashed, as sketches leave out empty strings.
+    number = F.when(F.col("survey_no").isNotNull(), F.xxhash64("survey_no"))
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(number, lg_size))
+    return clean_faces.groupBy("village").agg(F.coalesce(estimate, F.lit(0)).cast("long").alias("est_distinct"))
 
 
 QUANTILES = [0.25, 0.5, 0.75, 0.9, 0.99]  # reported quantiles of midline lengths

@@ -5,8 +5,10 @@ from __future__ import annotations
 import datetime as dt
 
 from helpers import T0, rect
+from pyspark.sql import functions as F
 
 from borderweave.operators.ingest import clean_faces
+from borderweave.operators.reports import approx_survey_numbers
 from borderweave.sources.tables import FACES_SCHEMA
 
 
@@ -20,3 +22,9 @@ def test_faces_that_do_not_repeat_are_not_sorted(spark):
     clean = clean_faces(faces)
     assert sorted((r.face_id, r.survey_no or "") for r in clean.collect()) == [(1, "7"), (2, "new"), (3, "")]
     assert "LeftAnti" in clean._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_few_survey_numbers_take_small_exact_sketches(spark):
+    rows = spark.range(1000).select(F.lit("a").alias("village"), F.col("id").cast("string").alias("survey_no"))
+    rows = rows.unionByName(spark.createDataFrame([("b", ""), ("b", "7"), ("b", None), ("c", None)], "village string, survey_no string"))
+    assert {r.village: r.est_distinct for r in approx_survey_numbers(rows).collect()} == {"a": 1000, "b": 2, "c": 0}
