@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from helpers import T0, rect
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from borderweave.operators.ingest import clean_faces
 from borderweave.operators.reports import approx_survey_numbers
 from borderweave.sources.tables import FACES_SCHEMA
+from borderweave.streaming.faces import run_face_ingest
 
 
 def test_faces_that_do_not_repeat_are_not_sorted(spark):
@@ -28,3 +30,11 @@ def test_few_survey_numbers_take_small_exact_sketches(spark):
     rows = spark.range(1000).select(F.lit("a").alias("village"), F.col("id").cast("string").alias("survey_no"))
     rows = rows.unionByName(spark.createDataFrame([("b", ""), ("b", "7"), ("b", None), ("c", None)], "village string, survey_no string"))
     assert {r.village: r.est_distinct for r in approx_survey_numbers(rows).collect()} == {"a": 1000, "b": 2, "c": 0}
+
+
+def test_small_files_arrive_in_one_batch(spark, tmp_path):
+    faces = [(i, "a", str(i), rect(i, 0, i + 1, 1), None, T0) for i in range(12)]
+    spark.createDataFrame(faces + faces[:3], FACES_SCHEMA).repartition(4).write.parquet(f"{tmp_path}/in")
+    counts = run_face_ingest(spark, f"{tmp_path}/in", f"{tmp_path}/out").collect()
+    assert [(r.village, r.n_faces) for r in counts] == [("a", 12)]
+    assert [d for d in os.listdir(f"{tmp_path}/out/faces") if d.startswith("epoch=")] == ["epoch=0"]
