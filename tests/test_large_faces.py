@@ -9,7 +9,12 @@ from helpers import T0, rect
 from pyspark.sql import functions as F
 
 from borderweave.operators.ingest import clean_faces
+from borderweave.operators.narrow import boundary_surveys, face_rings
+from borderweave.operators.overlay import intersection_area
+from borderweave.operators.repair import face_noded_edges
 from borderweave.operators.reports import approx_survey_numbers
+from borderweave.operators.segments import ring_segments
+from borderweave.session import ALL_KEYS, stored
 from borderweave.sources.tables import FACES_SCHEMA
 from borderweave.streaming.faces import run_face_ingest
 
@@ -38,3 +43,29 @@ def test_small_files_arrive_in_one_batch(spark, tmp_path):
     counts = run_face_ingest(spark, f"{tmp_path}/in", f"{tmp_path}/out").collect()
     assert [(r.village, r.n_faces) for r in counts] == [("a", 12)]
     assert [d for d in os.listdir(f"{tmp_path}/out/faces") if d.startswith("epoch=")] == ["epoch=0"]
+
+
+def _shuffles(df) -> int:
+    """How often ``df`` shuffles rows when it is stored in place."""
+    conf = df.sparkSession.conf
+    conf.set(ALL_KEYS, "false")
+    conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+    finally:
+        conf.unset(ALL_KEYS)
+        conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def _strip(spark):
+    """Village a: three plots in a row, the middle one cut by a vertex of none; village b: one plot in the same place."""
+    rings = [("a", rect(0, 0, 40, 40)), ("a", rect(40, 0, 80, 20)), ("a", rect(40, 20, 80, 40)), ("b", rect(0, 0, 40, 40))]
+    return stored(clean_faces(spark.createDataFrame([(i, v, str(i), r, None, T0) for i, (v, r) in enumerate(rings)], FACES_SCHEMA)))
+
+
+def test_plots_meet_their_village_boundary_after_one_shuffle(spark):
+    segs = stored(spark.createDataFrame([("a", 80.0, 0.0, 80.0, 40.0), ("b", 41.0, 0.0, 41.0, 40.0)], "village string, x1 double, y1 double, x2 double, y2 double"))
+    found = boundary_surveys(face_rings(_strip(spark)), segs, 50.0, 0.01, 3)
+    assert _shuffles(found) == 2  # the plots and the boundaries
+    assert sorted(r.face_id for r in stored(found, in_place=True).collect()) == [1, 2]
+    assert spark.conf.get(ALL_KEYS, None) is None
