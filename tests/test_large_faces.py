@@ -69,3 +69,13 @@ def test_plots_meet_their_village_boundary_after_one_shuffle(spark):
     assert _shuffles(found) == 2  # the plots and the boundaries
     assert sorted(r.face_id for r in stored(found, in_place=True).collect()) == [1, 2]
     assert spark.conf.get(ALL_KEYS, None) is None
+
+
+def test_plots_are_noded_where_their_village_is(spark):
+    sides = ring_segments(_strip(spark).repartition(3, "village"), "face_id", ["village"], measure=False)
+    edges = face_noded_edges(sides)
+    assert "Exchange hashpartitioning(village" in edges._jdf.queryExecution().executedPlan().toString()
+    sides = ring_segments(_strip(spark).repartition(3, "village"), "face_id", ["village"], measure=False)
+    assert _shuffles(face_noded_edges(sides)) <= 5  # whole plots for each step that reads them, never their noded sides
+    rows = stored(edges, in_place=True).filter("village = 'a' and ax = 40 and bx = 40").collect()
+    assert sorted((r.ay, r["by"], r.n_faces) for r in rows) == [(0.0, 20.0, 2), (20.0, 40.0, 2)]
