@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from borderweave.operators.noding import node_segments, with_canonical
+from borderweave.session import stored
 
 _XS = "transform(v, p -> p.x)"
 _YS = "transform(v, p -> p.y)"
@@ -82,8 +83,11 @@ def intersection_area(
     ``segs_a``: ``ka, ring, seq, x1, y1, x2, y2`` (segments of the A rings of group
     ``ka``); ``segs_b`` the same with ``kb``; ``pairs``: ``ka, kb, ox, oy``.
     Returns ``ka, kb, area`` with one row per pair (0.0 when they do not overlap).
+
+    The pairs and the noded borders are stored, as later steps read them several times:
+    otherwise each of them would repeat the whole plan up to there.
     """
-    p = pairs.select("ka", "kb", "ox", "oy")
+    p = stored(pairs.select("ka", "kb", "ox", "oy"))
 
     def side(segs: DataFrame, key: str, s: int) -> DataFrame:
         return segs.join(p, key).select(
@@ -98,8 +102,9 @@ def intersection_area(
             (F.col("y2") - F.col("oy")).alias("y2"),
         )
 
-    both = side(segs_a, "ka", 0).unionByName(side(segs_b, "kb", 1))
+    both = side(segs_a, "ka", 0).unionByName(side(segs_b, "kb", 1)).repartition("ka", "kb")
     noded = node_segments(both, "rk", group=["ka", "kb"], carry=["side"], tol=tol, cell=cell).filter(F.col("len") > 0)
+    noded = stored(noded, in_place=True)
     pieces = with_canonical(noded).withColumn(
         "dir", F.when((F.col("x1") == F.col("ax")) & (F.col("y1") == F.col("ay")), F.lit(1)).otherwise(F.lit(-1))
     )

@@ -79,3 +79,13 @@ def test_plots_are_noded_where_their_village_is(spark):
     assert _shuffles(face_noded_edges(sides)) <= 5  # whole plots for each step that reads them, never their noded sides
     rows = stored(edges, in_place=True).filter("village = 'a' and ax = 40 and bx = 40").collect()
     assert sorted((r.ay, r["by"], r.n_faces) for r in rows) == [(0.0, 20.0, 2), (20.0, 40.0, 2)]
+
+
+def test_overlay_areas_do_not_repeat_the_noding_in_their_plan(spark):
+    ring = [(0.0, 0.0), (10.0, 0.0), (10.0, 10.0), (0.0, 10.0)]
+    rows = [(k, k, i, ring[i][0] + 4 * k, ring[i][1], ring[(i + 1) % 4][0] + 4 * k, ring[(i + 1) % 4][1]) for k in (0, 1) for i in range(4)]
+    segs = spark.createDataFrame(rows, "k long, ring long, seq int, x1 double, y1 double, x2 double, y2 double")
+    pairs = spark.createDataFrame([(0, 1, 0.0, 0.0)], "ka long, kb long, ox double, oy double")
+    area = intersection_area(segs.withColumnRenamed("k", "ka"), segs.withColumnRenamed("k", "kb"), pairs)
+    assert _shuffles(area) < 15
+    assert [round(r.area, 6) for r in area.collect()] == [60.0]
