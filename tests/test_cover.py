@@ -7,6 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from borderweave.functions.areas import REGIONS, RING, cut_into_tiles, land_within
 from borderweave.functions.rings import with_clean_ring
 from borderweave.operators.cover import cover_sides, layer, overlap_areas, shared_areas
 from borderweave.operators.segments import ring_segments
@@ -116,3 +117,21 @@ def test_borders_in_line_have_no_crossing(spark):
     b = {"o": [[(-100, 50), (100, 60), (90, 400), (-120, 420)]]}
     sides = sides_of(spark, cell=500.0, a=a, b=b)
     assert {(r.a, r.b): r.area_sqm for r in shared_areas(sides, "a", "b").collect()} == want(a, b)
+
+
+def test_land_within_rings(spark):
+    every = [("old", g, p) for g, rings in OLD.items() for p in rings] + [("new", g, p) for g, rings in NEW.items() for p in rings]
+    bow = [(0, 0), (40, 30), (40, 0), (0, 30)]  # crosses itself
+    around = [(f"{name} {g}", [(X0 + x, Y0 + y) for x, y in p]) for name, g, p in every]
+    rows = [(i, [(X0 + x, Y0 + y) for x, y in p], around if i % 3 else None) for i, p in enumerate([*(p for _, _, p in every), bow])]
+    table = spark.createDataFrame(rows, "i int, v array<struct<x:double,y:double>>, around array<struct<region:string,ring:array<struct<x:double,y:double>>>>")
+    assert table.schema["v"].dataType == RING and table.schema["around"].dataType == REGIONS
+    for r in table.select("i", land_within("v", "around").alias("lands")).collect():
+        own = [*(p for _, _, p in every), bow][r.i]
+        regions = {f"{name} {g}": [p for n, k, p in every if (n, k) == (name, g)] for name, g, _ in every} if r.i % 3 else {}
+        expected = {g: common_area([own], rings) for g, rings in regions.items()}
+        expected[None] = common_area([own], [own]) - common_area([own], [p for _, _, p in every] if regions else [])
+        assert {k.region: k.sqm for k in r.lands} == {k: pytest.approx(v, abs=1e-6) for k, v in expected.items()}
+    tiles = table.select("i", F.explode(cut_into_tiles("v", F.lit(7.0))).alias("t")).select("i", F.explode(land_within("t.v", F.lit(None).cast(REGIONS))).alias("a"))
+    whole = {i: common_area([p], [p]) for i, p in enumerate([*(p for _, _, p in every), bow])}
+    assert dict(tiles.groupBy("i").agg(F.sum("a.sqm")).collect()) == {i: pytest.approx(a, abs=1e-5) for i, a in whole.items()}

@@ -9,6 +9,7 @@ from helpers import T0, rect
 from pyspark.sql import functions as F
 
 from borderweave.operators.ingest import clean_faces
+from borderweave.operators.land import double_recorded_plots
 from borderweave.operators.narrow import boundary_surveys, face_rings
 from borderweave.operators.overlay import intersection_area
 from borderweave.operators.repair import face_noded_edges
@@ -89,3 +90,9 @@ def test_overlay_areas_do_not_repeat_the_noding_in_their_plan(spark):
     area = intersection_area(segs.withColumnRenamed("k", "ka"), segs.withColumnRenamed("k", "kb"), pairs)
     assert _shuffles(area) < 15
     assert [round(r.area, 6) for r in area.collect()] == [60.0]
+
+
+def test_plots_are_laid_over_others_after_one_shuffle(spark):
+    pairs = double_recorded_plots(_strip(spark), 200.0)
+    assert _shuffles(pairs) <= 2  # the plots by tile, for either side of a pair
+    assert [(r.face_a, r.face_b, round(r.shared_sqm, 6)) for r in pairs.collect()] == [(0, 3, 1600.0)]
