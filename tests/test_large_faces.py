@@ -9,7 +9,7 @@ from helpers import T0, rect
 from pyspark.sql import functions as F
 
 from borderweave.operators.ingest import clean_faces
-from borderweave.operators.land import double_recorded_plots
+from borderweave.operators.land import crossing_plots, double_recorded_plots
 from borderweave.operators.narrow import boundary_surveys, face_rings
 from borderweave.operators.overlay import intersection_area
 from borderweave.operators.repair import face_noded_edges
@@ -96,3 +96,15 @@ def test_plots_are_laid_over_others_after_one_shuffle(spark):
     pairs = double_recorded_plots(_strip(spark), 200.0)
     assert _shuffles(pairs) <= 2  # the plots by tile, for either side of a pair
     assert [(r.face_a, r.face_b, round(r.shared_sqm, 6)) for r in pairs.collect()] == [(0, 3, 1600.0)]
+
+
+def test_plots_are_laid_over_midline_land_after_one_shuffle(spark):
+    ring = [(0.0, 0.0), (60.0, 0.0), (60.0, 40.0), (0.0, 40.0)]
+    rows = [(1, "a", i, 0, *ring[i], *ring[(i + 1) % 4]) for i in range(4)]
+    directed = spark.createDataFrame(rows, "shape_id long, village string, seq int, sub int, x1 double, y1 double, x2 double, y2 double")
+    # Tiles of 25 m cut every plot.
+    found = crossing_plots(_strip(spark), directed, 25.0)
+    assert _shuffles(found) <= 7  # the midline land twice, the plots once, and what sticks out of its village
+    assert {(r.face_id, r.midline_village): round(r.area_sqm, 6) for r in found.collect()} == {
+        (1, "a"): 400.0, (1, "void"): 400.0, (2, "a"): 400.0, (2, "void"): 400.0, (3, "a"): 1600.0
+    }
