@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from helpers import T0, rect
+from helpers import T0, inputs, rect
 from pyspark.sql import functions as F
 
 from borderweave.operators.ingest import clean_faces
@@ -15,6 +15,7 @@ from borderweave.operators.overlay import intersection_area
 from borderweave.operators.repair import face_noded_edges
 from borderweave.operators.reports import approx_survey_numbers
 from borderweave.operators.segments import ring_segments
+from borderweave.plans.model import Model
 from borderweave.session import ALL_KEYS, stored
 from borderweave.sources.tables import FACES_SCHEMA
 from borderweave.streaming.faces import run_face_ingest
@@ -108,3 +109,13 @@ def test_plots_are_laid_over_midline_land_after_one_shuffle(spark):
     assert {(r.face_id, r.midline_village): round(r.area_sqm, 6) for r in found.collect()} == {
         (1, "a"): 400.0, (1, "void"): 400.0, (2, "a"): 400.0, (2, "void"): 400.0, (3, "a"): 1600.0
     }
+
+
+def test_faces_are_prepared_once_for_all_labels(spark):
+    coverage = [(1, "a", rect(0, 0, 100, 100)), (2, "b", rect(100, 0, 200, 100)), (3, "c", rect(0, 100, 200, 200))]
+    faces = [(1, "a", "रस्ता", rect(90, 0, 100, 50)), (2, "b", "7", rect(100, 0, 110, 100))]
+    m = Model(inputs(spark, coverage, coverage, faces))
+    one = m.for_villages(spark.createDataFrame([("a",)], "village string"))
+    assert {r.survey_no for r in one.side_spans.filter("village = 'a'").collect()} == {"रस्ता", "plot"}
+    assert {r.label for r in m.labelled_midlines.collect()} == {"r-s", "s-s"}
+    assert "clean_faces" in m.__dict__ and "clean_faces" not in one.__dict__
