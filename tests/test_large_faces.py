@@ -117,5 +117,7 @@ def test_faces_are_prepared_once_for_all_labels(spark):
     m = Model(inputs(spark, coverage, coverage, faces))
     one = m.for_villages(spark.createDataFrame([("a",)], "village string"))
     assert {r.survey_no for r in one.side_spans.filter("village = 'a'").collect()} == {"रस्ता", "plot"}
+    before = m.with_faces_until(F.lit(T0 - dt.timedelta(days=1)))
+    assert {r.label for r in before.labelled_midlines.collect()} == {"s-s"}
     assert {r.label for r in m.labelled_midlines.collect()} == {"r-s", "s-s"}
-    assert "clean_faces" in m.__dict__ and "clean_faces" not in one.__dict__
+    assert "clean_faces" in m.__dict__ and not any("clean_faces" in other.__dict__ for other in (one, before))
