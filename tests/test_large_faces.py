@@ -8,6 +8,7 @@ import os
 from helpers import T0, inputs, rect
 from pyspark.sql import functions as F
 
+from borderweave.operators.face_model import face_features, face_neighbours
 from borderweave.operators.ingest import clean_faces
 from borderweave.operators.land import crossing_plots, double_recorded_plots
 from borderweave.operators.narrow import boundary_surveys, face_rings
@@ -16,7 +17,7 @@ from borderweave.operators.repair import face_noded_edges
 from borderweave.operators.reports import approx_survey_numbers
 from borderweave.operators.segments import ring_segments
 from borderweave.plans.model import Model
-from borderweave.session import ALL_KEYS, stored
+from borderweave.session import ALL_KEYS, stored, stored_by
 from borderweave.sources.tables import FACES_SCHEMA
 from borderweave.streaming.faces import run_face_ingest
 
@@ -121,3 +122,12 @@ def test_faces_are_prepared_once_for_all_labels(spark):
     assert {r.label for r in before.labelled_midlines.collect()} == {"s-s"}
     assert {r.label for r in m.labelled_midlines.collect()} == {"r-s", "s-s"}
     assert "clean_faces" in m.__dict__ and not any("clean_faces" in other.__dict__ for other in (one, before))
+
+
+def test_neighbours_are_counted_where_their_village_is(spark):
+    faces = stored_by(_strip(spark), "village", 8)
+    neighbours = stored_by(face_neighbours(ring_segments(faces, "face_id", ["village"], measure=False)), "village", 8)
+    features = face_features(faces, neighbours, stored_by(faces.filter("face_id = 1"), "village", 8))
+    assert _shuffles(features) == 0
+    found = {r.face_id: (round(r.share_plot, 6), r.on_boundary) for r in stored(features, in_place=True).collect()}
+    assert found == {0: (0.25, 0.0), 1: (0.5, 1.0), 2: (0.5, 0.0), 3: (0.0, 0.0)}
