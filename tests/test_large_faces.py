@@ -13,7 +13,7 @@ from borderweave.operators.ingest import clean_faces
 from borderweave.operators.land import crossing_plots, double_recorded_plots
 from borderweave.operators.narrow import boundary_surveys, face_rings
 from borderweave.operators.overlay import intersection_area
-from borderweave.operators.repair import face_noded_edges
+from borderweave.operators.repair import face_noded_edges, repaired_face_edges
 from borderweave.operators.reports import approx_survey_numbers
 from borderweave.operators.segments import ring_segments
 from borderweave.plans.model import Model
@@ -131,3 +131,24 @@ def test_neighbours_are_counted_where_their_village_is(spark):
     assert _shuffles(features) == 0
     found = {r.face_id: (round(r.share_plot, 6), r.on_boundary) for r in stored(features, in_place=True).collect()}
     assert found == {0: (0.25, 0.0), 1: (0.5, 1.0), 2: (0.5, 0.0), 3: (0.0, 0.0)}
+
+
+def test_feet_come_to_the_plot_edges(spark):
+    faces = stored_by(_strip(spark), "village", 8)
+    edges = stored_by(face_noded_edges(ring_segments(faces, "face_id", ["village"], measure=False)), "village", 8)
+    feet = stored(spark.createDataFrame([("a", 80.0, 10.0), ("a", 80.0, 20.01), ("b", 40.0, 5.0)], "village string, foot_x double, foot_y double"))
+    with_feet = repaired_face_edges(feet, edges)
+    conf = spark.conf
+    conf.set(ALL_KEYS, "false")
+    conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = with_feet._jdf.queryExecution().executedPlan().toString()
+    finally:
+        conf.unset(ALL_KEYS)
+        conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    scans = [line for line in plan.splitlines() if "FileScan" in line and "[village" in line and ",ax" in line]
+    assert scans and all("Bucketed: true" in line for line in scans)
+    rows = stored(with_feet, in_place=True).collect()
+    assert {(r.village, r.ax, r.ay, r.by): (r.n_new, r.n_reused) for r in rows} == {
+        ("a", 80.0, 0.0, 20.0): (1, 0), ("a", 80.0, 20.0, 40.0): (0, 1), ("b", 40.0, 0.0, 40.0): (1, 0)
+    }
