@@ -152,3 +152,19 @@ def test_feet_come_to_the_plot_edges(spark):
     assert {(r.village, r.ax, r.ay, r.by): (r.n_new, r.n_reused) for r in rows} == {
         ("a", 80.0, 0.0, 20.0): (1, 0), ("a", 80.0, 20.0, 40.0): (0, 1), ("b", 40.0, 0.0, 40.0): (1, 0)
     }
+
+
+def test_few_repeated_faces_move_no_others(spark):
+    faces = stored(spark.createDataFrame([(i, "a", "7", rect(0, 0, 5, 5), None, T0) for i in (1, 2, 2)], FACES_SCHEMA))
+    clean = clean_faces(faces)
+    assert _shuffles(clean) == 1  # the repeated ones
+    assert sorted(r.face_id for r in clean.collect()) == [1, 2]
+
+
+def test_labels_clean_and_store_narrow_faces_alone(spark):
+    coverage = [(1, "a", rect(0, 0, 100, 100)), (2, "b", rect(100, 0, 200, 100)), (3, "c", rect(0, 100, 200, 200))]
+    faces = [(1, "a", "रस्ता", rect(90, 0, 100, 50)), (2, "b", "7", rect(100, 0, 110, 100)), (3, "b", "S1", rect(150, 40, 160, 50))]
+    m = Model(inputs(spark, coverage, coverage, faces))
+    assert {r.label for r in m.labelled_midlines.collect()} == {"r-s", "s-s"}
+    assert [r.face_id for r in m.narrow_faces.collect()] == [1]
+    assert not {"stored_faces", "village_faces", "boundary_surveys"} & set(m.__dict__)
